@@ -202,3 +202,22 @@ SELECT e.id, e.course_id, e.sec_id, e.semester, e.year, e.grade FROM enrolments
 WHERE NOT EXISTS (SELECT 1 FROM drops d, term t WHERE d.id = e.id AND d.course_id = e.course_id
                   AND t.semester = e.semester AND t.year = e.year)
 """
+
+
+def registration_log_job(spark: SparkSession, folder: str, term: DataFrame,
+                         output_root: str | None = None) -> DataFrame:
+    """Replay the service log's checks, registrations and drops in order per student.
+
+    Writes the final enrolments and the per-request outcomes as new table
+    versions and returns the outcomes.
+    """
+    from tessera.operators.registration_log import replay_registration_log
+
+    requests = log_requests(_t(spark, folder, "web_requests"), ("canreg", "doreg", "drop")).select(
+        "request_id", "requested_at", "route", F.col("user_id").alias("id"), "course_id", "sec_id")
+    outcomes, new_enrolments = replay_registration_log(
+        requests, _t(spark, folder, "students"), _t(spark, folder, "course_sections"),
+        _t(spark, folder, "enrolments"), _t(spark, folder, "prerequisites"), term)
+    write_version(new_enrolments, "enrolments", output_root)
+    _, written = write_version(outcomes, "registration_outcomes", output_root)
+    return written

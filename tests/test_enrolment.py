@@ -175,3 +175,69 @@ def test_nested_reports(spark, db, term):
                            "cast(2024 as decimal(4,0)) as year"),
                spark.createDataFrame([], "id string, name string"), db["prereqs"], term).collect()}
     assert details["U1"].sections == [] and details["C2"].prerequisites[0].title == "Pre"
+
+
+def simulate_log(requests, sections, enrolments, prereqs, students, term):
+    """The service log one request at a time per student, straight from the rules."""
+    ty, tsem = term
+    cur = {}
+    for (c, s, sem, y, _, _, slot) in sections:
+        if sem == tsem and y == ty:
+            cur.setdefault((c, s), slot)
+    offered = {c for (c, _s) in cur}
+    rows = [list(r) for r in enrolments]
+    outcomes = {}
+    for rid, _, route, sid, course, sec in sorted(requests, key=lambda r: (r[3], r[1], r[0])):
+        mine = [r for r in rows if r[0] == sid]
+
+        def is_cur(r):
+            return r[3] == tsem and r[4] == ty
+
+        if route == "drop":
+            gone = [r for r in mine if is_cur(r) and r[1] == course]
+            rows = [r for r in rows if not (r[0] == sid and is_cur(r) and r[1] == course)]
+            outcomes[rid] = "dropped" if gone else "no_match"
+            continue
+        if sid not in students:
+            outcomes[rid] = "unknown_student"
+        elif course not in offered:
+            outcomes[rid] = "not_offered"
+        elif any(r[1] == course and (r[5] is None or r[5] != "F") for r in mine):
+            outcomes[rid] = "already_taken"
+        elif any(not any(r[1] == p and r[5] is not None and r[5] != "F" for r in mine)
+                 for (c, p) in prereqs if c == course):
+            outcomes[rid] = "missing_prerequisite"
+        elif (course, sec) not in cur or cur[(course, sec)] in {
+                cur[(r[1], r[2])] for r in mine if is_cur(r) and (r[1], r[2]) in cur}:
+            outcomes[rid] = "slot_clash"
+        else:
+            outcomes[rid] = "ok"
+            if route == "doreg":
+                rows.append([sid, course, sec, tsem, ty, None])
+    return outcomes, rows
+
+
+def test_registration_log_equals_one_at_a_time(spark, term):
+    from tessera.operators.registration_log import replay_registration_log
+
+    rnd = random.Random(5)
+    slots = ["T1", "T2", "T3", None]
+    sections = [(f"C{c}", str(s), "Fall", D("2024"), "B", "1", rnd.choice(slots)) for c in range(8) for s in (1, 2)]
+    sections += [(f"C{c}", "1", "Spring", D("2024"), "B", "1", "T1") for c in range(8)]
+    students = [f"s{i}" for i in range(10)]
+    enrolments = [(rnd.choice(students + ["ghost"]), f"C{rnd.randrange(10)}", str(rnd.choice([1, 2])),
+                   rnd.choice(["Spring", "Fall"]), D("2024"), rnd.choice(["A", "F", None])) for _ in range(30)]
+    prereqs = list({(f"C{rnd.randrange(8)}", f"C{rnd.randrange(8)}") for _ in range(6)})
+    base = dt.datetime(2024, 6, 20)
+    requests = [(i, base + dt.timedelta(minutes=rnd.randrange(60)), rnd.choice(["canreg", "doreg", "doreg", "drop"]),
+                 rnd.choice(students + ["ghost"]), f"C{rnd.randrange(9)}", str(rnd.choice([1, 2, 3])))
+                for i in range(300)]
+    want, want_rows = simulate_log(requests, sections, enrolments, prereqs, set(students), (D("2024"), "Fall"))
+    outcomes, new_enrolments = replay_registration_log(
+        spark.createDataFrame(requests, "request_id long, requested_at timestamp, route string, id string, "
+                                        "course_id string, sec_id string"),
+        spark.createDataFrame([(s,) for s in students], "id string"),
+        spark.createDataFrame(sections, SECTION), spark.createDataFrame(enrolments, ENROL),
+        spark.createDataFrame(prereqs, "course_id string, prereq_id string"), term)
+    assert {r.request_id: r.outcome for r in outcomes.collect()} == want
+    assert bag(new_enrolments.collect()) == bag(want_rows)
