@@ -1,10 +1,11 @@
 """Insert capture: a change log of inserted rows, written batch by batch.
 
 Every inserted row is recorded as ``(op='I', batch_day, *row)``.  Each batch
-is written to its own ``batch_day`` partition with dynamic partition
-overwrite, so a retried batch replaces exactly its own output and the log
-holds each batch once.  Only the log is written; the table is a view over it,
-so the table and its log can never disagree.
+is written on its own into its ``batch_day=<day>`` partition folder, replacing
+that folder, so a retried batch replaces exactly its own output and the log
+holds each batch once; batches of different days never touch each other's
+folders and may be written concurrently.  Only the log is written; the table
+is a view over it, so the table and its log can never disagree.
 """
 
 from __future__ import annotations
@@ -15,11 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def batch_path(log_root: str, batch_day: dt.date) -> str:
+    return f"{log_root.rstrip('/')}/batch_day={batch_day.isoformat()}"
+
+
 def capture_inserts(rows: DataFrame, log_root: str, batch_day: dt.date) -> None:
     """Write ``rows`` as the insert batch of ``batch_day`` (replacing an earlier attempt)."""
-    logged = rows.select(F.lit("I").alias("op"), *rows.columns).withColumn("batch_day", F.lit(batch_day))
-    (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_day").parquet(log_root))
+    logged = rows.select(F.lit("I").alias("op"), *rows.columns)
+    logged.write.mode("overwrite").parquet(batch_path(log_root, batch_day))
+
+
+def capture_batches(batches: dict[dt.date, DataFrame], log_root: str, parallel: int = 4) -> None:
+    """Write several daily batches, each on its own, up to ``parallel`` at a time."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(capture_inserts, rows, log_root, day) for day, rows in batches.items()]:
+            future.result()
 
 
 def log_view(spark: SparkSession, log_root: str) -> DataFrame:

@@ -96,7 +96,7 @@ def reload_dataset(spark: SparkSession, folder: str, output_root: str | None = N
     """
     order = load_order(UNIVERSITY)
     loaded = {name: _t(spark, folder, name).select(*UNIVERSITY[name].columns) for name in order}
-    _, written = write_table_set(loaded, output_root, "reload")
+    _, written = write_table_set(loaded, output_root, "reload", levels=load_rank(UNIVERSITY))
     reports = [D.table_violations(name, written[name], UNIVERSITY[name], written) for name in order]
     out = reports[0]
     for r in reports[1:]:
@@ -124,7 +124,7 @@ def capture_inserts(spark: SparkSession, folder: str, term: DataFrame, log_root:
     rows, written to its own ``batch_day`` partition of the log; a retried
     batch replaces its own partition, so replaying adds nothing.
     """
-    from tessera.operators.changes import capture_inserts as capture, log_view
+    from tessera.operators.changes import capture_batches, log_view
     from tessera.session import cut_lineage, new_path
 
     log_root = log_root or new_path(spark, "insert_log")
@@ -135,9 +135,8 @@ def capture_inserts(spark: SparkSession, folder: str, term: DataFrame, log_root:
     # materialise once, so each daily batch reads the prepared rows instead of the raw log
     batch_rows = cut_lineage(batch_rows)
     days = [r[0] for r in batch_rows.select("batch_day").distinct().orderBy("batch_day").collect()]
-    for day in days:
-        rows = batch_rows.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
-        capture(rows, log_root, day)
+    batches = {day: batch_rows.where(F.col("batch_day") == F.lit(day)).drop("batch_day") for day in days}
+    capture_batches(batches, log_root)
     return log_view(spark, log_root)
 
 

@@ -32,19 +32,30 @@ def write_version(df: DataFrame, name: str, root: str | None = None) -> tuple[st
     return path, spark.read.parquet(path)
 
 
-def write_table_set(frames: dict[str, DataFrame], root: str | None = None,
-                    name: str = "dataset") -> tuple[str, dict[str, DataFrame]]:
+def write_table_set(frames: dict[str, DataFrame], root: str | None = None, name: str = "dataset",
+                    levels: dict[str, int] | None = None, parallel: int = 4) -> tuple[str, dict[str, DataFrame]]:
     """Write several tables under one new version folder, then mark it committed.
 
-    If any write fails, no ``_COMMITTED`` marker is written and readers keep
-    using the previous version.
+    With ``levels`` (table -> load level, parents lower), tables are written
+    level by level, parents before children, and the tables of one level
+    concurrently.  If any write fails, no ``_COMMITTED`` marker is written
+    and readers keep using the previous version.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     if not frames:
         raise ValueError("no tables to write")
     spark = next(iter(frames.values())).sparkSession
     folder = new_version_folder(spark, root, name)
-    for table, df in frames.items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{table}.parquet")
+    levels = levels or {t: i for i, t in enumerate(frames)}
+
+    def write(table: str) -> None:
+        frames[table].write.mode("errorifexists").parquet(f"{folder}/{table}.parquet")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for level in sorted({levels[t] for t in frames}):
+            for future in [pool.submit(write, t) for t in frames if levels[t] == level]:
+                future.result()
     spark.createDataFrame([(dt.datetime.now(dt.timezone.utc).isoformat(),)], "committed_at string") \
         .coalesce(1).write.mode("errorifexists").json(f"{folder}/_COMMITTED")
     return folder, {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in frames}
