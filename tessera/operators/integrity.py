@@ -92,8 +92,11 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec,
     """
     parents = parents or {}
     key = list(spec.primary_key)
-    batch = table.limit(0).unionByName(rows, allowMissingColumns=True).select(*table.columns)
-    batch = batch.withColumn("__row", F.monotonically_increasing_id())
+    present = set(rows.columns)
+    batch = rows.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in table.schema.fields
+    ])
     existing = table.select(*key).where(_all_set(key)).distinct().withColumn("__existing", F.lit(True))
     batch_dups = (batch.where(_all_set(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
                   .where(F.col("__n") > 1).select(*key).withColumn("__batch_dup", F.lit(True)))
