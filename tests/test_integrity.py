@@ -158,3 +158,22 @@ def test_reload_counts_violations(spark, odd_dir, scratch):
     assert set(rows) == set(UNIVERSITY)
     assert all(v <= n for n, v in rows.values())
     assert rows["enrolments"][1] > 0 and rows["instructors"][1] > 0
+
+
+def test_cascade_leaves_no_orphans(spark, odd_dir):
+    from tessera import tables
+
+    names = ["courses", "course_sections", "teaching", "enrolments", "prerequisites"]
+    tabs = {n: tables.load(spark, odd_dir, n) for n in names}
+    courses = tabs["courses"]
+    victim = courses.where("course_id is not null").orderBy("course_id").first().course_id
+    tabs["prerequisites"] = tabs["prerequisites"].where(F.col("prereq_id") != victim)
+    _, new = I.delete_cascade(tabs, UNIVERSITY, "courses", F.col("course_id") == victim)
+    for name in names:
+        for fk in UNIVERSITY[name].foreign_keys:
+            if fk.parent in new and fk.on_delete == CASCADE and name in new:
+                before = I.foreign_key_violations(tabs[name], tabs[fk.parent], fk.columns, fk.parent_columns).count()
+                after = I.foreign_key_violations(new[name], new[fk.parent], fk.columns, fk.parent_columns).count()
+                assert after <= before, (name, fk.parent)
+    assert new["course_sections"].where(F.col("course_id") == victim).count() == 0
+    assert new["enrolments"].where(F.col("course_id") == victim).count() == 0
