@@ -111,7 +111,7 @@ def apply_drops(spark: SparkSession, folder: str, term: DataFrame, output_root:
     return written
 
 
-# Reference SQL over views named like the tables; the current term is given as a CTE ``term``.
+# Cross-check SQL over views named like the tables; the current term is given as a CTE ``term``.
 TERM_CALENDAR_SQL = """
 WITH t AS (SELECT DISTINCT year, semester FROM course_sections)
 SELECT year, semester, CAST(row_number() OVER (ORDER BY year DESC,

@@ -87,7 +87,7 @@ def write_result_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.published_messages(spark, root)
 
 
-# Reference SQL over a view rating_feed (DuckDB), for the batch forms of the aggregates.
+# Cross-check SQL over a view rating_feed (DuckDB), for the batch forms of the aggregates.
 _PARSED_SQL = r"""
 WITH parts AS (SELECT string_split(value, ',') AS f FROM rating_feed),
 parsed AS (

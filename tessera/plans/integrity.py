@@ -140,7 +140,7 @@ def capture_inserts(spark: SparkSession, folder: str, term: DataFrame, log_root:
     return log_view(spark, log_root)
 
 
-# Reference SQL over views named like the tables.
+# Cross-check SQL over views named like the tables.
 KEY_VIOLATIONS_SQL = """
 SELECT id, course_id, sec_id, semester, year, count(*) AS count FROM enrolments
 GROUP BY id, course_id, sec_id, semester, year

@@ -63,7 +63,7 @@ def corpus_next_word_job(spark: SparkSession, input_path: str, output_path: str,
     return top
 
 
-# Reference SQL over a view corpus_files(path, text), k = 2 and n = 3.
+# Cross-check SQL over a view corpus_files(path, text), k = 2 and n = 3.
 _SENTENCES_SQL = r"""
 WITH norm AS (
   SELECT path, regexp_replace(lower(replace(text, chr(10), ' ')), '[^a-z0-9 .]', '', 'g') AS t

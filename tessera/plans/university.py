@@ -65,7 +65,7 @@ def students_in_all_departments(spark: SparkSession, folder: str,
                                          _t(spark, folder, "courses"), depts)
 
 
-# Reference SQL over views named like the tables.
+# Cross-check SQL over views named like the tables.
 ALL_PERSON_NAMES_SQL = "SELECT name FROM instructors UNION SELECT name FROM students"
 
 COURSE_INSTRUCTORS_SQL = """
