@@ -105,3 +105,25 @@ AGGREGATES = {
     "q3": generous_raters,
     "q4": daily_hot_movies,
 }
+
+
+def late_messages(feed: DataFrame, ts_col: str = "ingest_ts", value_col: str = "value") -> DataFrame:
+    """Per arrival day: messages, messages dated in an earlier calendar month, and the largest delay.
+
+    ``arrival_day, messages, late_messages, max_days_late``.  A message is late
+    when its parsed date falls in a month before the month it arrived in; the
+    delay is counted in days from the message date to the arrival day.  This
+    shows how far back complete-mode state must keep months open.
+    """
+    parts = _fields(F.col(value_col))
+    dated = _parse_date(F.get(parts, 3))
+    arrival = F.to_date(F.col(ts_col))
+    late = dated.isNotNull() & (F.trunc(F.to_date(dated), "month") < F.trunc(arrival, "month"))
+    return (
+        feed.select(arrival.alias("arrival_day"), late.alias("late"),
+                    F.datediff(arrival, F.to_date(dated)).alias("delay"))
+        .groupBy("arrival_day")
+        .agg(F.count(F.lit(1)).alias("messages"),
+             F.count(F.when(F.col("late"), F.lit(1))).alias("late_messages"),
+             F.max(F.when(F.col("late"), F.col("delay"))).alias("max_days_late"))
+    )

@@ -28,18 +28,10 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, BooleanType, DecimalType, IntegerType, LongType, StringType,
-                               StructField, StructType)
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
 
 SECTION_KEY = ["course_id", "sec_id", "semester", "year"]
 
-_WALK_INPUT = [
-    ("id", StringType()), ("kind", IntegerType()), ("requested_at_us", LongType()), ("request_id", LongType()),
-    ("route", StringType()), ("course_id", StringType()), ("sec_id", StringType()), ("grade", StringType()),
-    ("known", BooleanType()), ("offered", BooleanType()), ("taken_before", BooleanType()),
-    ("missing", ArrayType(StringType())), ("section_known", BooleanType()), ("slot", StringType()),
-]
-
 WALK_OUTPUT = StructType([
     StructField("kind", StringType()), StructField("request_id", LongType()), StructField("route", StringType()),
     StructField("id", StringType()), StructField("course_id", StringType()), StructField("sec_id", StringType()),
@@ -162,3 +154,12 @@ def replay_registration_log(requests: DataFrame, students: DataFrame, sections:
         "id", "course_id", "sec_id", "semester", "year", "grade")
     kept = other.select("id", "course_id", "sec_id", "semester", F.col("year").cast(DecimalType(4, 0)), "grade")
     return outcomes, kept.unionByName(final_rows)
+
+
+def outcome_summary(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per day of ``requested_at``, route and outcome: the number of requests."""
+    return (
+        outcomes.select("request_id", "outcome")
+        .join(requests.select("request_id", F.to_date("requested_at").alias("day"), "route"), "request_id")
+        .groupBy("day", "route", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+    )

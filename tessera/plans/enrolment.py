@@ -221,3 +221,15 @@ def registration_log_job(spark: SparkSession, folder: str, term: DataFrame,
     write_version(new_enrolments, "enrolments", output_root)
     _, written = write_version(outcomes, "registration_outcomes", output_root)
     return written
+
+
+def registration_outcome_summary(spark: SparkSession, folder: str, term: DataFrame) -> DataFrame:
+    """Per day and route of the service log, how many requests ended with each outcome."""
+    from tessera.operators.registration_log import outcome_summary, replay_registration_log
+
+    requests = log_requests(_t(spark, folder, "web_requests"), ("canreg", "doreg", "drop")).select(
+        "request_id", "requested_at", "route", F.col("user_id").alias("id"), "course_id", "sec_id")
+    outcomes, _ = replay_registration_log(
+        requests, _t(spark, folder, "students"), _t(spark, folder, "course_sections"),
+        _t(spark, folder, "enrolments"), _t(spark, folder, "prerequisites"), term)
+    return outcome_summary(requests, outcomes)

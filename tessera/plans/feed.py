@@ -87,6 +87,11 @@ def write_result_stream(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.published_messages(spark, root)
 
 
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day of the feed: messages, late ones (dated in an earlier month) and the largest delay."""
+    return FD.late_messages(tables.load(spark, folder, FEED))
+
+
 # Cross-check SQL over a view rating_feed (DuckDB), for the batch forms of the aggregates.
 _PARSED_SQL = r"""
 WITH parts AS (SELECT string_split(value, ',') AS f FROM rating_feed),
@@ -135,3 +140,17 @@ FROM res WHERE movieid IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
 """
 
 READ_RATING_STREAM_SQL = "SELECT value FROM rating_feed"
+
+LATE_MESSAGES_SQL = r"""
+WITH m AS (
+  SELECT CAST(ingest_ts AS DATE) AS arrival_day,
+         CAST(try_strptime(string_split(value, ',')[4], '%-d %B %Y') AS DATE) AS dated
+  FROM rating_feed
+)
+SELECT arrival_day, count(*) AS messages,
+  count(*) FILTER (WHERE dated IS NOT NULL AND date_trunc('month', dated) < date_trunc('month', arrival_day))
+    AS late_messages,
+  CAST(max(CASE WHEN dated IS NOT NULL AND date_trunc('month', dated) < date_trunc('month', arrival_day)
+           THEN date_diff('day', dated, arrival_day) END) AS INTEGER) AS max_days_late
+FROM m GROUP BY arrival_day
+"""

@@ -241,3 +241,13 @@ def test_registration_log_equals_one_at_a_time(spark, term):
         spark.createDataFrame(prereqs, "course_id string, prereq_id string"), term)
     assert {r.request_id: r.outcome for r in outcomes.collect()} == want
     assert bag(new_enrolments.collect()) == bag(want_rows)
+
+
+def test_outcome_summary_accounts_for_every_request(spark, sf_small, term):
+    from tessera.plans.enrolment import log_requests, registration_outcome_summary
+    from tessera import tables
+
+    summary = registration_outcome_summary(spark, sf_small, term)
+    n = log_requests(tables.load(spark, sf_small, "web_requests"), ("canreg", "doreg", "drop")).count()
+    assert summary.agg(F.sum("requests")).first()[0] == n
+    assert {r.outcome for r in summary.where("route = 'drop'").collect()} <= {"dropped", "no_match"}
