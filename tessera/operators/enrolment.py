@@ -370,8 +370,9 @@ def apply_registrations(requests: DataFrame, students: DataFrame, sections: Data
     round accepts every student's earliest pending request and rejects that
     student's later pending requests sharing its course or slot.  The number
     of rounds is therefore bounded by the number of distinct slots per
-    student, not by the data size; each round is a grouped minimum and a
-    join, which split well even for a student with very many requests.
+    student, not by the data size.  Each round is one grouped minimum (the
+    winner's course and slot ride along in the minimum) and one join; both
+    split well even for a student with very many requests.
     """
     reqs = requests.select("request_id", "requested_at", "id", "course_id", "sec_id")
     known = students.select("id").distinct().withColumn("known", F.lit(True))
@@ -384,30 +385,27 @@ def apply_registrations(requests: DataFrame, students: DataFrame, sections: Data
         "request_id", "requested_at", "id", "course_id", "sec_id", "slot")
 
     pending = cut_lineage(pending)
-    # rounds needed: the most distinct slots (NULL counted once) among one student's pending requests
-    bound = pending.groupBy("id").agg(
-        (F.count_distinct("slot") + F.max(F.col("slot").isNull().cast("int"))).alias("n")
-    ).agg(F.max("n")).collect()[0][0] or 0
+    # rounds needed: per student, at most one per pending request and one per distinct slot
+    # (NULL counted once); the largest such number over all students
+    bound = pending.groupBy("id").agg(F.least(
+        F.count(F.lit(1)),
+        F.count_distinct("slot") + F.max(F.col("slot").isNull().cast("int")),
+    ).alias("n")).agg(F.max("n")).collect()[0][0] or 0
 
     decided = []
     for round_no in range(int(bound)):
-        order = F.struct("requested_at", "request_id")
-        first_key = pending.groupBy("id").agg(F.min(order).alias("first"))
-        first = pending.join(first_key, (pending["id"] == first_key["id"])
-                             & (F.struct(pending["requested_at"], pending["request_id"]) == first_key["first"]),
-                             "left_semi")
-        winners = first.select(F.col("id").alias("w_id"), F.col("course_id").alias("w_course"),
-                               F.col("slot").alias("w_slot"), F.col("request_id").alias("w_req"))
-        decided.append(first.select("request_id", F.lit(True).alias("accepted"),
-                                    F.lit(None).cast("string").alias("reason")))
+        # the earliest pending request of every student, carrying its course and slot
+        winners = pending.groupBy(F.col("id").alias("w_id")).agg(
+            F.min(F.struct("requested_at", "request_id", "course_id", "slot")).alias("w"))
         joined = pending.join(winners, pending["id"] == winners["w_id"])
-        conflict = (F.col("course_id") == F.col("w_course")) | F.col("slot").eqNullSafe(F.col("w_slot"))
-        losers = joined.where((F.col("request_id") != F.col("w_req")) & conflict)
-        decided.append(losers.select(
-            "request_id", F.lit(False).alias("accepted"),
-            F.when(F.col("course_id") == F.col("w_course"), F.lit("already_taken"))
-            .otherwise(F.lit("slot_clash")).alias("reason")))
-        pending = joined.where((F.col("request_id") != F.col("w_req")) & ~conflict).select(pending.columns)
+        is_winner = F.col("request_id") == F.col("w.request_id")
+        same_course = F.col("course_id") == F.col("w.course_id")
+        conflict = same_course | F.col("slot").eqNullSafe(F.col("w.slot"))
+        decided.append(joined.where(is_winner | conflict).select(
+            "request_id", is_winner.alias("accepted"),
+            F.when(is_winner, F.lit(None).cast("string"))
+            .when(same_course, F.lit("already_taken")).otherwise(F.lit("slot_clash")).alias("reason")))
+        pending = joined.where(~is_winner & ~conflict).select(*pending.columns)
         if (round_no + 1) % checkpoint_every == 0:
             pending = cut_lineage(pending)
             decided = [cut_lineage(_union_all(decided))]

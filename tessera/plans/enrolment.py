@@ -16,6 +16,9 @@ from tessera import tables
 from tessera.operators import enrolment as E
 from tessera.sources.versions import write_version
 
+# Enrolment versions are laid out by term, so jobs about one term read only its files.
+TERM_PARTITIONS = ["year", "semester"]
+
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tables.load(spark, folder, name)
@@ -98,7 +101,7 @@ def apply_registrations(spark: SparkSession, folder: str, term: DataFrame,
     new_enrolments, _ = E.apply_registrations(
         requests, _t(spark, folder, "students"), _t(spark, folder, "course_sections"),
         _t(spark, folder, "enrolments"), _t(spark, folder, "prerequisites"), term)
-    _, written = write_version(new_enrolments, "enrolments", output_root)
+    _, written = write_version(new_enrolments, "enrolments", output_root, TERM_PARTITIONS)
     return written
 
 
@@ -107,7 +110,7 @@ def apply_drops(spark: SparkSession, folder: str, term: DataFrame, output_root:
     drops = log_requests(_t(spark, folder, "web_requests"), ("drop",), need=("user_id", "course_id")).select(
         F.col("user_id").alias("id"), "course_id")
     _, written = write_version(E.apply_drops(drops, _t(spark, folder, "enrolments"), term),
-                               "enrolments", output_root)
+                               "enrolments", output_root, TERM_PARTITIONS)
     return written
 
 
@@ -218,7 +221,7 @@ def registration_log_job(spark: SparkSession, folder: str, term: DataFrame,
     outcomes, new_enrolments = replay_registration_log(
         requests, _t(spark, folder, "students"), _t(spark, folder, "course_sections"),
         _t(spark, folder, "enrolments"), _t(spark, folder, "prerequisites"), term)
-    write_version(new_enrolments, "enrolments", output_root)
+    write_version(new_enrolments, "enrolments", output_root, TERM_PARTITIONS)
     _, written = write_version(outcomes, "registration_outcomes", output_root)
     return written
 

@@ -59,7 +59,7 @@ def insert_rows(spark: SparkSession, folder: str, term: DataFrame,
     batch = registration_batch(_t(spark, folder, "web_requests"), term)
     new_table, rejects = D.insert_rows(_t(spark, folder, "enrolments"), batch, spec, parents)
     write_version(rejects, "enrolment_insert_rejects", output_root)
-    _, written = write_version(new_table, "enrolments", output_root)
+    _, written = write_version(new_table, "enrolments", output_root, ["year", "semester"])
     return written
 
 

@@ -24,12 +24,26 @@ def new_version_folder(spark: SparkSession, root: str | None = None, name: str =
     return f"{root}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, name: str, root: str | None = None) -> tuple[str, DataFrame]:
-    """Write ``df`` as a new version of table ``name``; return its path and a reader of it."""
+def write_version(df: DataFrame, name: str, root: str | None = None,
+                  partition_by: list[str] | None = None) -> tuple[str, DataFrame]:
+    """Write ``df`` as a new version of table ``name``; return its path and a reader of it.
+
+    ``partition_by`` lays the files out in folders by those columns (for
+    enrolments: by term), so later filters on them skip the other folders.
+    Rows are first rebalanced on those columns, which lets adaptive execution
+    merge small partitions and split a hot value over several tasks, so each
+    folder gets a few well-sized files.  The reader uses the written schema,
+    so column order and types are kept.
+    """
     spark = df.sparkSession
     path = new_version_folder(spark, root, name)
-    df.write.mode("errorifexists").parquet(path)
-    return path, spark.read.parquet(path)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path, spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_table_set(frames: dict[str, DataFrame], root: str | None = None, name: str = "dataset",
