@@ -43,6 +43,7 @@ def main(argv: list[str] | None = None) -> None:
     feed.add_argument("--topic", default="output")
     feed.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     feed.add_argument("--timeout", type=float)
+    feed.add_argument("--state-store", choices=["rocksdb"], help="keep aggregate state in RocksDB")
 
     replay = sub.add_parser("replay", help="publish each CSV record as one message")
     replay.add_argument("--csv", required=True)
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
 
         run_feed_query(spark, args.query, args.source, output_root=args.output, checkpoint=args.checkpoint,
                        kafka_sink=args.kafka_sink, topic=args.topic, available_now=not args.continuous,
-                       timeout=args.timeout)
+                       timeout=args.timeout, state_store=args.state_store)
     else:
         from tessera.streaming.replay import replay_csv
 

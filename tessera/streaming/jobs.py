@@ -8,8 +8,9 @@ them.  Each query has its own checkpoint, so a restart resumes from the
 committed offsets and state without losing or double-counting messages.
 
 Complete mode keeps every group, as the results must count late messages
-whenever they arrive; for large state set
-``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+whenever they arrive; for large state pass ``state_store='rocksdb'`` to keep
+it in RocksDB on local disk instead of executor memory (the choice is fixed by
+a query's first run and recorded in its checkpoint).
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tessera.session import new_path
 from tessera.streaming.sinks import publish_kafka, read_latest, to_messages, write_batch
 from tessera.streaming.sources import read_rating_stream
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 QUERIES = {
     "q1": (FD.monthly_movie_average, ["movieid", "year", "month", "avg_rating"]),
     "q2": (FD.heavy_raters, ["user", "year", "month"]),
@@ -32,7 +35,8 @@ QUERIES = {
 def run_feed_query(spark: SparkSession, query: str, source: str, output_root: str | None = None,
                    checkpoint: str | None = None, glob: str | None = None,
                    max_files_per_trigger: int | None = None, kafka_sink: str | None = None,
-                   topic: str = "output", available_now: bool = True, timeout: float | None = None) -> DataFrame:
+                   topic: str = "output", available_now: bool = True, timeout: float | None = None,
+                   state_store: str | None = None) -> DataFrame:
     """Run streaming query ``q1``..``q4`` until the available input is consumed.
 
     Writes ``<output_root>/messages`` and ``<output_root>/result`` (one folder
@@ -41,6 +45,10 @@ def run_feed_query(spark: SparkSession, query: str, source: str, output_root: st
     """
     if query not in QUERIES:
         raise ValueError(f"unknown query {query!r}; expected one of {sorted(QUERIES)}")
+    if state_store == "rocksdb":
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    elif state_store is not None:
+        raise ValueError("state_store must be None or 'rocksdb'")
     aggregate, columns = QUERIES[query]
     output_root = output_root or new_path(spark, f"feed_{query}")
     checkpoint = checkpoint or f"{output_root}/_checkpoint"

@@ -92,3 +92,18 @@ def test_published_messages_have_no_null_field(spark, sf_small):
     assert msgs.where(F.col("value").isNull()).count() == 0
     result = P.monthly_movie_average(spark, sf_small).dropna()
     assert msgs.count() == result.count()
+
+
+def test_rocksdb_state_store_gives_same_result(spark, scratch):
+    source = f"{scratch}/feed"
+    feed_df(spark, MESSAGES).coalesce(1).write.parquet(f"{source}/part000")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        final = jobs.run_feed_query(spark, "q1", source + "/*", output_root=f"{scratch}/out", state_store="rocksdb")
+    finally:
+        if before:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        else:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    expected = FD.monthly_movie_average(FD.parse_rating_events(feed_df(spark, MESSAGES)))
+    assert bag(final.collect()) == bag(expected.collect())
