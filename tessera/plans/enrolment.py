@@ -236,3 +236,84 @@ def registration_outcome_summary(spark: SparkSession, folder: str, term: DataFra
         requests, _t(spark, folder, "students"), _t(spark, folder, "course_sections"),
         _t(spark, folder, "enrolments"), _t(spark, folder, "prerequisites"), term)
     return outcome_summary(requests, outcomes)
+
+
+_SEASON = "CASE semester WHEN 'Spring' THEN 1 WHEN 'Summer' THEN 2 WHEN 'Fall' THEN 3 WHEN 'Winter' THEN 4 ELSE 5 END"
+
+COURSE_DETAILS_SQL = """
+, cur AS (
+  SELECT DISTINCT s.course_id, s.sec_id, s.semester, s.year, s.building, s.room_number, s.time_slot_id
+  FROM course_sections s JOIN term USING (year, semester)
+), sec AS (
+  SELECT c.course_id, list(struct_pack(sec_id := c.sec_id, id := t.id, name := i.name, building := c.building,
+           room_number := c.room_number, time_slot_id := c.time_slot_id)
+         ORDER BY c.sec_id NULLS FIRST, t.id NULLS FIRST, i.name NULLS FIRST, c.building NULLS FIRST,
+                  c.room_number NULLS FIRST, c.time_slot_id NULLS FIRST) AS sections
+  FROM cur c JOIN teaching t ON t.course_id = c.course_id AND t.sec_id = c.sec_id
+                             AND t.semester = c.semester AND t.year = c.year
+  LEFT JOIN instructors i ON i.id = t.id
+  GROUP BY c.course_id
+), pre AS (
+  SELECT p.course_id, list(struct_pack(prereq_id := p.prereq_id, title := c.title)
+                           ORDER BY p.prereq_id NULLS FIRST, c.title NULLS FIRST) AS prerequisites
+  FROM prerequisites p JOIN courses c ON c.course_id = p.prereq_id GROUP BY p.course_id
+)
+SELECT c.course_id, c.title, c.dept_name AS department, c.credits, term.semester, term.year,
+  coalesce(sec.sections, []) AS sections, coalesce(pre.prerequisites, []) AS prerequisites
+FROM courses c CROSS JOIN term LEFT JOIN sec ON sec.course_id = c.course_id
+LEFT JOIN pre ON pre.course_id = c.course_id
+"""
+
+INSTRUCTOR_PROFILES_SQL = """
+, entries AS (
+  SELECT DISTINCT t.id, t.course_id, c.title, t.semester, t.year FROM teaching t JOIN courses c USING (course_id)
+), has_cur AS (
+  SELECT count(*) > 0 AS has_current FROM course_sections JOIN term USING (year, semester)
+), cur AS (
+  SELECT e.id, list(struct_pack(course_id := e.course_id, title := e.title, semester := e.semester, year := e.year)
+                    ORDER BY e.course_id NULLS FIRST, e.title NULLS FIRST) AS items
+  FROM entries e JOIN term USING (year, semester) GROUP BY e.id
+), per_term AS (
+  SELECT e.id, e.year, e.semester,
+    list(struct_pack(course_id := e.course_id, title := e.title, semester := e.semester, year := e.year)
+         ORDER BY e.course_id NULLS FIRST, e.title NULLS FIRST) AS items
+  FROM entries e WHERE NOT EXISTS (SELECT 1 FROM term WHERE term.year = e.year AND term.semester = e.semester)
+  GROUP BY e.id, e.year, e.semester
+), others AS (
+  SELECT id, list(items ORDER BY year DESC, """ + _SEASON + """ DESC, semester DESC) AS sems FROM per_term GROUP BY id
+)
+SELECT i.id AS instructor_id, i.name AS instructor_name, i.dept_name AS department,
+  CASE WHEN has_cur.has_current THEN coalesce(cur.items, []) END AS curr_sem,
+  coalesce(others.sems, []) AS sems
+FROM instructors i CROSS JOIN has_cur LEFT JOIN cur ON cur.id = i.id LEFT JOIN others ON others.id = i.id
+"""
+
+STUDENT_TRANSCRIPTS_SQL = """
+, terms AS (
+  SELECT DISTINCT year, semester FROM course_sections
+), others AS (
+  SELECT t.year, t.semester FROM terms t
+  WHERE NOT EXISTS (SELECT 1 FROM term WHERE term.year = t.year AND term.semester = t.semester)
+), has_cur AS (
+  SELECT count(*) > 0 AS has_current FROM terms JOIN term USING (year, semester)
+), per_term AS (
+  SELECT e.id, e.year, e.semester,
+    list(struct_pack(course_id := e.course_id, sec_id := e.sec_id, semester := e.semester, year := e.year,
+                     grade := e.grade, title := c.title, dept_name := c.dept_name, credits := c.credits)
+         ORDER BY e.course_id NULLS FIRST, e.sec_id NULLS FIRST, e.grade NULLS FIRST, c.title NULLS FIRST,
+                  c.dept_name NULLS FIRST, c.credits NULLS FIRST) AS items
+  FROM enrolments e JOIN courses c USING (course_id) GROUP BY e.id, e.year, e.semester
+), sems AS (
+  SELECT s.id, list(coalesce(p.items, []) ORDER BY o.year DESC, """ + _SEASON.replace("semester", "o.semester") + """ DESC,
+                    o.semester DESC) AS sems
+  FROM students s CROSS JOIN others o
+  LEFT JOIN per_term p ON p.id = s.id AND p.year = o.year AND p.semester = o.semester
+  GROUP BY s.id
+), cur AS (
+  SELECT p.id, p.items FROM per_term p JOIN term USING (year, semester)
+)
+SELECT s.id, s.name, s.dept_name AS department, s.tot_cred AS total_credits,
+  CASE WHEN has_cur.has_current THEN coalesce(cur.items, []) END AS curr_sem,
+  coalesce(sems.sems, []) AS sems
+FROM students s CROSS JOIN has_cur LEFT JOIN cur ON cur.id = s.id LEFT JOIN sems ON sems.id = s.id
+"""
