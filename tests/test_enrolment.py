@@ -251,3 +251,46 @@ def test_outcome_summary_accounts_for_every_request(spark, sf_small, term):
     n = log_requests(tables.load(spark, sf_small, "web_requests"), ("canreg", "doreg", "drop")).count()
     assert summary.agg(F.sum("requests")).first()[0] == n
     assert {r.outcome for r in summary.where("route = 'drop'").collect()} <= {"dropped", "no_match"}
+
+
+def _table_rows(folder, name, columns):
+    import os
+
+    import pyarrow.parquet as pq
+
+    t = pq.read_table(os.path.join(folder, f"{name}.parquet"), columns=columns)
+    return list(zip(*[t.column(c).to_pylist() for c in columns]))
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_sample_tables_match_one_at_a_time(spark, data_root, which, term):
+    import os
+
+    from tessera import tables
+    from tessera.operators.registration_log import replay_registration_log
+    from tessera.plans.enrolment import log_requests
+
+    folder = os.path.join(data_root, which)
+    sections = _table_rows(folder, "course_sections", ["course_id", "sec_id", "semester", "year", "building",
+                                                       "room_number", "time_slot_id"])
+    enrolments = _table_rows(folder, "enrolments", ["id", "course_id", "sec_id", "semester", "year", "grade"])
+    prereqs = _table_rows(folder, "prerequisites", ["course_id", "prereq_id"])
+    students = {r[0] for r in _table_rows(folder, "students", ["id"])}
+    log = log_requests(tables.load(spark, folder, "web_requests"), ("canreg", "doreg", "drop")).select(
+        "request_id", "requested_at", "route", F.col("user_id").alias("id"), "course_id", "sec_id")
+    requests = [tuple(r) for r in log.collect()]
+    fall = (D("2024"), "Fall")
+
+    want, _ = simulate_log(requests, sections, enrolments, prereqs, students, fall)
+    outcomes, _ = replay_registration_log(
+        log, tables.load(spark, folder, "students"), tables.load(spark, folder, "course_sections"),
+        tables.load(spark, folder, "enrolments"), tables.load(spark, folder, "prerequisites"), term)
+    assert {r.request_id: r.outcome for r in outcomes.collect()} == want
+
+    doreg = [(rid, at, sid, c, s) for (rid, at, route, sid, c, s) in requests if route == "doreg"]
+    want_accepted = simulate(doreg, sections, enrolments, prereqs, students, fall)
+    _, decided = E.apply_registrations(
+        log.where("route = 'doreg'").drop("route"), tables.load(spark, folder, "students"),
+        tables.load(spark, folder, "course_sections"), tables.load(spark, folder, "enrolments"),
+        tables.load(spark, folder, "prerequisites"), term)
+    assert {r.request_id for r in decided.where("accepted").collect()} == want_accepted
