@@ -168,3 +168,70 @@ SELECT s.id, s.name,
   s.tot_cred
 FROM students s
 """
+
+
+def _pk_dup(cols: str) -> str:
+    return f"count(*) OVER (PARTITION BY {cols}) > 1"
+
+
+def _nulls(cols: str) -> str:
+    return " OR ".join(f"{c.strip()} IS NULL" for c in cols.split(","))
+
+
+_SEC = "course_id, sec_id, semester, year"
+_SEC_MATCH = ("EXISTS (SELECT 1 FROM course_sections s WHERE s.course_id = x.course_id AND s.sec_id = x.sec_id "
+              "AND s.semester = x.semester AND s.year = x.year)")
+_SEC_SET = "x.course_id IS NOT NULL AND x.sec_id IS NOT NULL AND x.semester IS NOT NULL AND x.year IS NOT NULL"
+
+
+def _violations(table: str, key: str, rules: list[str]) -> str:
+    bad = " OR ".join([_nulls(key), _pk_dup(key)] + [f"coalesce({r}, false)" for r in rules])
+    return (f"SELECT '{table}' AS \"table\", count(*) AS rows, count(*) FILTER (WHERE bad) AS violations "
+            f"FROM (SELECT ({bad}) AS bad FROM {table} x)")
+
+
+def _fk(col: str, parent: str, parent_col: str) -> str:
+    return f"(x.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_col} = x.{col}))"
+
+
+RELOAD_DATASET_SQL = "\nUNION ALL\n".join([
+    _violations("departments", "dept_name", ["NOT (budget > 0)"]),
+    _violations("instructors", "id", [_fk("dept_name", "departments", "dept_name"), "name IS NULL",
+                                      "NOT (salary > 29000)"]),
+    _violations("students", "id", [_fk("dept_name", "departments", "dept_name"), "name IS NULL",
+                                   "NOT (tot_cred >= 0)"]),
+    _violations("advisors", "s_id", [_fk("s_id", "students", "id"), _fk("i_id", "instructors", "id")]),
+    _violations("courses", "course_id", [_fk("dept_name", "departments", "dept_name"), "NOT (credits > 0)"]),
+    _violations("prerequisites", "course_id, prereq_id", [_fk("course_id", "courses", "course_id"),
+                                                          _fk("prereq_id", "courses", "course_id")]),
+    _violations("course_sections", _SEC, [_fk("course_id", "courses", "course_id"),
+                                          "NOT (semester IN ('Fall', 'Winter', 'Spring', 'Summer'))",
+                                          "NOT (year > 1701 AND year < 2100)"]),
+    _violations("teaching", "id, " + _SEC, [f"({_SEC_SET} AND NOT {_SEC_MATCH})", _fk("id", "instructors", "id")]),
+    _violations("enrolments", "id, " + _SEC, [f"({_SEC_SET} AND NOT {_SEC_MATCH})", _fk("id", "students", "id")]),
+])
+
+DELETE_CASCADE_SQL = """
+WITH gone AS (SELECT DISTINCT course_id FROM courses WHERE credits = 0),
+blocked AS (
+  SELECT count(*) > 0 AS b FROM prerequisites
+  WHERE prereq_id IN (SELECT course_id FROM gone) AND course_id NOT IN (SELECT course_id FROM gone)
+),
+gone_sections AS (SELECT * FROM course_sections WHERE course_id IN (SELECT course_id FROM gone)),
+counts AS (
+  SELECT 'courses' AS "table", (SELECT count(*) FROM courses) AS total,
+         (SELECT count(*) FROM courses WHERE credits = 0) AS d
+  UNION ALL SELECT 'prerequisites', (SELECT count(*) FROM prerequisites),
+         (SELECT count(*) FROM prerequisites WHERE course_id IN (SELECT course_id FROM gone))
+  UNION ALL SELECT 'course_sections', (SELECT count(*) FROM course_sections), (SELECT count(*) FROM gone_sections)
+  UNION ALL SELECT 'teaching', (SELECT count(*) FROM teaching),
+         (SELECT count(*) FROM teaching t WHERE EXISTS (SELECT 1 FROM gone_sections s WHERE s.course_id = t.course_id
+          AND s.sec_id = t.sec_id AND s.semester = t.semester AND s.year = t.year))
+  UNION ALL SELECT 'enrolments', (SELECT count(*) FROM enrolments),
+         (SELECT count(*) FROM enrolments e WHERE EXISTS (SELECT 1 FROM gone_sections s WHERE s.course_id = e.course_id
+          AND s.sec_id = e.sec_id AND s.semester = e.semester AND s.year = e.year))
+)
+SELECT "table", CASE WHEN b THEN 0 ELSE d END AS deleted, CASE WHEN b THEN total ELSE total - d END AS remaining,
+       NOT b AS applied
+FROM counts, blocked
+"""
