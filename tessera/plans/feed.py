@@ -154,3 +154,15 @@ SELECT arrival_day, count(*) AS messages,
            THEN date_diff('day', dated, arrival_day) END) AS INTEGER) AS max_days_late
 FROM m GROUP BY arrival_day
 """
+
+BAD_RATING_MESSAGES_SQL = r"""
+WITH m AS (SELECT msg_offset, value, string_split(value, ',') AS f FROM rating_feed),
+judged AS (
+  SELECT msg_offset, value, CASE
+    WHEN len(f) < 4 THEN 'too_few_fields'
+    WHEN NOT regexp_full_match(trim(f[3]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN 'bad_rating'
+    WHEN try_strptime(f[4], '%-d %B %Y') IS NULL THEN 'bad_date' END AS problem
+  FROM m
+)
+SELECT msg_offset, value, problem FROM judged WHERE problem IS NOT NULL
+"""

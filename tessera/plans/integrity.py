@@ -235,3 +235,46 @@ SELECT "table", CASE WHEN b THEN 0 ELSE d END AS deleted, CASE WHEN b THEN total
        NOT b AS applied
 FROM counts, blocked
 """
+
+
+def _dump_sql() -> str:
+    from tessera.plans.io import sql_literal_sql
+
+    rank = load_rank(UNIVERSITY)
+    parts = []
+    for name in load_order(UNIVERSITY):
+        cols = UNIVERSITY[name].columns
+        values = " || ', ' || ".join(sql_literal_sql(c) for c in cols)
+        parts.append(f"SELECT {rank[name]} AS table_rank, 'INSERT INTO {name} ({', '.join(cols)}) values (' || "
+                     f"{values} || ');' AS value FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DUMP_UNIVERSITY_SQL_SQL = _dump_sql()
+
+# The next two continue a WITH clause that defines the current term as ``term``.
+INSERT_ROWS_SQL = """
+, batch AS (
+  SELECT DISTINCT w.request_id, w.user_id AS id, w.course_id, w.sec_id, t.semester, t.year
+  FROM web_requests w, term t WHERE w.route = 'doreg'
+), rejects AS (
+  SELECT b.* FROM batch b
+  WHERE b.id IS NULL OR b.course_id IS NULL OR b.sec_id IS NULL OR b.semester IS NULL OR b.year IS NULL
+     OR EXISTS (SELECT 1 FROM enrolments e WHERE e.id = b.id AND e.course_id = b.course_id AND e.sec_id = b.sec_id
+                AND e.semester = b.semester AND e.year = b.year)
+     OR (SELECT count(*) FROM batch o WHERE o.id = b.id AND o.course_id = b.course_id AND o.sec_id = b.sec_id
+         AND o.semester = b.semester AND o.year = b.year) > 1
+     OR NOT EXISTS (SELECT 1 FROM students s WHERE s.id = b.id)
+     OR NOT EXISTS (SELECT 1 FROM course_sections s WHERE s.course_id = b.course_id AND s.sec_id = b.sec_id
+                    AND s.semester = b.semester AND s.year = b.year)
+)
+SELECT id, course_id, sec_id, semester, year, grade FROM enrolments
+UNION ALL
+SELECT id, course_id, sec_id, semester, year, NULL FROM batch WHERE NOT EXISTS (SELECT 1 FROM rejects)
+"""
+
+CAPTURE_INSERTS_SQL = """
+SELECT 'I' AS op, CAST(w.requested_at AS DATE) AS batch_day, w.user_id AS id, w.course_id, w.sec_id,
+       t.semester, t.year, CAST(NULL AS VARCHAR) AS grade
+FROM (SELECT DISTINCT * FROM web_requests WHERE route = 'doreg') w, term t
+"""

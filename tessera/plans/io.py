@@ -39,3 +39,26 @@ def export_instructor_profiles_json(spark: SparkSession, folder: str, term: Data
     from tessera.plans.enrolment import instructor_profiles
 
     return json_lines(instructor_profiles(spark, folder, term))
+
+
+# Cross-check SQL over views named like the tables.
+def _csv_field_sql(col: str) -> str:
+    v = f"CAST({col} AS VARCHAR)"
+    return (f"CASE WHEN {col} IS NULL THEN '' WHEN regexp_matches({v}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END")
+
+
+def sql_literal_sql(col: str) -> str:
+    """SQL text of a single-quoted literal of ``col`` (or NULL), as the dumps write it."""
+    return f"CASE WHEN {col} IS NULL THEN 'NULL' ELSE '''' || replace(CAST({col} AS VARCHAR), '''', '''''') || '''' END"
+
+
+EXPORT_CSV_SQL = (
+    "SELECT 'id,name,dept_name,tot_cred' AS value UNION ALL SELECT "
+    + " || ',' || ".join(_csv_field_sql(c) for c in STUDENT_COLUMNS) + " FROM students"
+)
+
+EXPORT_SQL_INSERTS_SQL = (
+    "SELECT 'INSERT INTO courses (course_id, title, dept_name, credits) values (' || "
+    + " || ', ' || ".join(sql_literal_sql(c) for c in COURSE_COLUMNS) + " || ');' AS value FROM courses"
+)

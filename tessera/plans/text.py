@@ -120,3 +120,8 @@ TOP_NEXT_WORDS_SQL = _PAIRS_SQL + r"""
 )
 SELECT context, word, probability, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 3
 """
+
+FORMAT_PREDICTIONS_SQL = (
+    "SELECT context || ': ' || word || ' ' || CAST(probability AS VARCHAR) AS value FROM ("
+    + TOP_NEXT_WORDS_SQL + ")"
+)
