@@ -1,10 +1,12 @@
 """Course registration operators over the university tables.
 
 Every operator answers for all students, instructors or requests at once in
-one plan.  ``term`` is always a one-row DataFrame ``(year, semester)``, the
-result of ``current_term``; being a top-1 result it is the only input we
-broadcast.  Terms order within a year as Spring < Summer < Fall < Winter; any
-other semester value counts as newer than Winter of its year.
+one plan.  ``term`` is the current term: the one-row ``(year, semester)``
+DataFrame that ``current_term`` returns, a ``(year, semester)`` pair or a
+``Term``.  It is read once and used as literals, so the term filter reaches
+the Parquet scans (and prunes tables laid out by term) instead of being a
+join.  Terms order within a year as Spring < Summer < Fall < Winter; any other
+semester value counts as newer than Winter of its year.
 
 Nested results (transcripts, course pages, instructor profiles) aggregate each
 child table per key first and join the aggregates, so no join multiplies rows;
@@ -17,8 +19,9 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tessera.functions.terms import season_rank, term_key
+from tessera.functions.terms import Term, resolve_term, season_rank, term_key
 from tessera.session import cut_lineage
 
 SECTION_KEY = ["course_id", "sec_id", "semester", "year"]
@@ -55,12 +58,12 @@ def term_calendar(sections: DataFrame) -> DataFrame:
     return terms.withColumn("term_order", F.row_number().over(newest_first).cast("int"))
 
 
-def _in_term(df: DataFrame, term: DataFrame) -> DataFrame:
-    """Rows of ``df`` in the term (an inner join to the one-row term)."""
-    return df.join(F.broadcast(term.select("year", "semester")), ["year", "semester"])
+def _in_term(df: DataFrame, term: Term) -> DataFrame:
+    """Rows of ``df`` in the term (a literal filter, pushed down to the scan)."""
+    return df.where(term.matches())
 
 
-def _term_sections(sections: DataFrame, term: DataFrame) -> DataFrame:
+def _term_sections(sections: DataFrame, term: Term) -> DataFrame:
     """Distinct current-term sections (section rows with equal keys are copies)."""
     return _in_term(sections, term).dropDuplicates(SECTION_KEY)
 
@@ -125,16 +128,17 @@ def visible_student_courses(requests: DataFrame, students: DataFrame, instructor
         "request_id", "viewer_id", "student_id", "allowed", "course_id", "title", "semester", "year")
 
 
-def _running_course_ids(sections: DataFrame, term: DataFrame) -> DataFrame:
-    return _in_term(sections.select("course_id", "year", "semester"), term).select("course_id").distinct()
+def _running_course_ids(sections: DataFrame, term) -> DataFrame:
+    return _in_term(sections.select("course_id", "year", "semester"), resolve_term(term)).select(
+        "course_id").distinct()
 
 
-def running_courses(courses: DataFrame, sections: DataFrame, term: DataFrame) -> DataFrame:
+def running_courses(courses: DataFrame, sections: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
     """Courses with at least one section in the term (taught or not)."""
     return courses.join(_running_course_ids(sections, term), "course_id", "left_semi").select("course_id", "title")
 
 
-def running_departments(courses: DataFrame, sections: DataFrame, term: DataFrame) -> DataFrame:
+def running_departments(courses: DataFrame, sections: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
     """Distinct departments (as written in courses, NULL kept) with a running course."""
     return (
         courses.join(_running_course_ids(sections, term), "course_id", "left_semi")
@@ -142,7 +146,7 @@ def running_departments(courses: DataFrame, sections: DataFrame, term: DataFrame
     )
 
 
-def running_courses_by_department(courses: DataFrame, sections: DataFrame, term: DataFrame,
+def running_courses_by_department(courses: DataFrame, sections: DataFrame, term: DataFrame | Term | tuple,
                                   dept: str | None = None) -> DataFrame:
     """Running courses of the term under their department (optionally one department)."""
     out = courses.join(_running_course_ids(sections, term), "course_id", "left_semi")
@@ -153,12 +157,10 @@ def running_courses_by_department(courses: DataFrame, sections: DataFrame, term:
 
 # --------------------------------------------------------------------------- nested reports
 
-def _term_layout(sections: DataFrame, term: DataFrame) -> DataFrame:
-    """One row: whether the term has sections, its key, and the other terms' keys newest first."""
-    terms = sections.select("year", "semester").distinct()
-    cur = term.select(F.col("year").alias("c_year"), F.col("semester").alias("c_sem"))
-    flagged = terms.crossJoin(F.broadcast(cur)).withColumn(
-        "is_current", (F.col("year") == F.col("c_year")) & (F.col("semester") == F.col("c_sem")))
+def _term_layout(sections: DataFrame, term: Term) -> DataFrame:
+    """One row: whether the term has sections, and the other terms' keys newest first."""
+    flagged = sections.select("year", "semester").distinct().withColumn(
+        "is_current", F.coalesce(term.matches(), F.lit(False)))
     order = F.struct(F.col("year"), season_rank(F.col("semester")).alias("s"), F.col("semester").alias("t"))
     return flagged.agg(
         F.max(F.col("is_current").cast("int")).alias("has_current"),
@@ -173,7 +175,7 @@ def _term_layout(sections: DataFrame, term: DataFrame) -> DataFrame:
 
 
 def student_transcripts(students: DataFrame, enrolments: DataFrame, courses: DataFrame,
-                        sections: DataFrame, term: DataFrame) -> DataFrame:
+                        sections: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
     """Per student: profile, current-term entries and one array per other term.
 
     An entry is an enrolment row (repeats kept) with its course's title,
@@ -191,32 +193,35 @@ def student_transcripts(students: DataFrame, enrolments: DataFrame, courses: Dat
     per_student = per_term.groupBy("id").agg(
         F.map_from_entries(F.collect_list(F.struct(term_key(F.col("year"), F.col("semester")), F.col("items"))))
         .alias("by_term"))
-    cur_key = term.select(term_key(F.col("year"), F.col("semester")).alias("cur_key"))
-    layout = _term_layout(sections, term).crossJoin(cur_key)
-    empty = F.array()
+    term = resolve_term(term)
+    # the calendar is small (four terms a year): read it once and lay out one array per term
+    layout = _term_layout(sections, term).first()
+    has_current = bool(layout["has_current"])
+    other_keys = list(layout["other_keys"] or [])
+    items_type = per_student.schema["by_term"].dataType.valueType
+    sems = [F.coalesce(F.try_element_at(F.col("by_term"), F.lit(k)), F.array()) for k in other_keys]
     return (
         students.select("id", "name", F.col("dept_name").alias("department"),
                         F.col("tot_cred").alias("total_credits"))
         .join(per_student, "id", "left")
-        .crossJoin(F.broadcast(layout))
         .select(
             "id", "name", "department", "total_credits",
-            F.when(F.col("has_current"), F.coalesce(F.try_element_at("by_term", F.col("cur_key")), empty))
-            .alias("curr_sem"),
-            F.transform("other_keys", lambda k: F.coalesce(F.try_element_at(F.col("by_term"), k), empty))
-            .alias("sems"),
+            (F.coalesce(F.try_element_at("by_term", term.key_col()), F.array()) if has_current
+             else F.lit(None).cast(items_type)).alias("curr_sem"),
+            (F.array(*sems) if sems else F.array().cast(ArrayType(items_type))).alias("sems"),
         )
     )
 
 
 def course_details(courses: DataFrame, sections: DataFrame, teaching: DataFrame,
-                   instructors: DataFrame, prerequisites: DataFrame, term: DataFrame) -> DataFrame:
+                   instructors: DataFrame, prerequisites: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
     """Per course: header, current-term sections with instructors, required courses' titles.
 
     ``sections`` has one entry per (current-term section, teaching row) with
     the instructor's name (NULL if unknown); untaught sections give none.
     ``prerequisites`` lists required courses that exist.  Arrays are sorted.
     """
+    term = resolve_term(term)
     cur_sections = _term_sections(sections, term).select(
         *SECTION_KEY, "building", "room_number", "time_slot_id")
     taught = cur_sections.join(teaching.select("id", *SECTION_KEY), SECTION_KEY).join(
@@ -231,25 +236,24 @@ def course_details(courses: DataFrame, sections: DataFrame, teaching: DataFrame,
         courses.select("course_id", "title", F.col("dept_name").alias("department"), "credits")
         .join(section_items, "course_id", "left")
         .join(prereq_items, "course_id", "left")
-        .crossJoin(F.broadcast(term.select("semester", "year")))
-        .select("course_id", "title", "department", "credits", "semester", "year",
+        .select("course_id", "title", "department", "credits",
+                term.semester_col().alias("semester"), term.year_col().alias("year"),
                 F.coalesce("sections", F.array()).alias("sections"),
                 F.coalesce("prerequisites", F.array()).alias("prerequisites"))
     )
 
 
 def instructor_profiles(instructors: DataFrame, teaching: DataFrame, courses: DataFrame,
-                        sections: DataFrame, term: DataFrame) -> DataFrame:
+                        sections: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
     """Per instructor: profile, current-term teaching and other terms' teaching newest first.
 
     Entries are distinct (course_id, title, semester, year).  ``curr_sem`` is
     ``[]`` without teaching this term and NULL when the term has no sections;
     ``sems`` leaves out terms without teaching.
     """
+    term = resolve_term(term)
     entries = instructor_courses(teaching, courses)
-    cur = term.select(F.col("year").alias("c_year"), F.col("semester").alias("c_sem"))
-    flagged = entries.crossJoin(F.broadcast(cur)).withColumn(
-        "is_current", (F.col("year") == F.col("c_year")) & (F.col("semester") == F.col("c_sem")))
+    flagged = entries.withColumn("is_current", F.coalesce(term.matches(), F.lit(False)))
     item = F.struct("course_id", "title", "semester", "year")
     per_term = flagged.groupBy("id", "year", "semester", "is_current").agg(
         F.sort_array(F.collect_list(item)).alias("items"))
@@ -259,16 +263,14 @@ def instructor_profiles(instructors: DataFrame, teaching: DataFrame, courses: Da
         F.sort_array(F.collect_list(F.when(~F.col("is_current"), F.struct(order.alias("o"), F.col("items")))),
                      asc=False).alias("others"),
     )
-    has_current = _in_term(sections.select("year", "semester"), term).agg(
-        (F.count(F.lit(1)) > 0).alias("has_current"))
+    has_current = _in_term(sections.select("year", "semester"), term).agg(F.count(F.lit(1)) > 0).scalar()
     return (
         instructors.select(F.col("id").alias("instructor_id"), F.col("name").alias("instructor_name"),
                            F.col("dept_name").alias("department"))
         .join(per_instructor, F.col("instructor_id") == F.col("id"), "left")
-        .crossJoin(F.broadcast(has_current))
         .select(
             "instructor_id", "instructor_name", "department",
-            F.when(F.col("has_current"), F.coalesce("cur_items", F.array())).alias("curr_sem"),
+            F.when(has_current, F.coalesce("cur_items", F.array())).alias("curr_sem"),
             F.coalesce(F.transform("others", lambda x: x["items"]), F.array()).alias("sems"),
         )
     )
@@ -281,7 +283,7 @@ def _flag(df: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 
 def _static_checks(requests: DataFrame, sections: DataFrame, enrolments: DataFrame,
-                   prerequisites: DataFrame, term: DataFrame) -> DataFrame:
+                   prerequisites: DataFrame, term: Term) -> DataFrame:
     """Per request (request_id, id, course_id, sec_id): the flags of the four rules.
 
     Adds ``offered``, ``taken``, ``missing_prereq``, ``clash`` (booleans) and
@@ -302,10 +304,13 @@ def _static_checks(requests: DataFrame, sections: DataFrame, enrolments: DataFra
     )
     req_slot = cur.select("course_id", "sec_id", F.col("time_slot_id").alias("slot"),
                           F.lit(True).alias("section_known"))
+    # distinct (student, slot) pairs held this term; a request has one slot, so the
+    # left join below finds at most one match and never multiplies requests
     own_slots = (
         _in_term(enrolments.select("id", *SECTION_KEY), term)
         .join(cur.select(*SECTION_KEY, F.col("time_slot_id").alias("own_slot")), SECTION_KEY)
         .select(F.col("id").alias("o_id"), "own_slot").distinct()
+        .withColumn("occupied", F.lit(True))
     )
     base = (
         requests.join(offered, "course_id", "left")
@@ -313,10 +318,8 @@ def _static_checks(requests: DataFrame, sections: DataFrame, enrolments: DataFra
         .join(missing, "request_id", "left")
         .join(req_slot, ["course_id", "sec_id"], "left")
     )
-    occupied = base.join(
-        own_slots, (base["id"] == own_slots["o_id"]) & base["slot"].eqNullSafe(own_slots["own_slot"]), "left_semi"
-    ).select("request_id").withColumn("occupied", F.lit(True))
-    return base.join(occupied, "request_id", "left").select(
+    held = (base["id"] == own_slots["o_id"]) & base["slot"].eqNullSafe(own_slots["own_slot"])
+    return base.join(own_slots, held, "left").select(
         *requests.columns, "slot",
         F.coalesce("offered", F.lit(False)).alias("offered"),
         F.coalesce("taken", F.lit(False)).alias("taken"),
@@ -335,7 +338,7 @@ def _first_reason() -> Column:
 
 
 def registration_eligibility(requests: DataFrame, sections: DataFrame, enrolments: DataFrame,
-                             prerequisites: DataFrame, term: DataFrame) -> DataFrame:
+                             prerequisites: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
     """Judge every request ``(request_id, id, course_id, sec_id)`` against one snapshot.
 
     Rules in order, the first failure is the reason: ``not_offered`` (no
@@ -346,14 +349,14 @@ def registration_eligibility(requests: DataFrame, sections: DataFrame, enrolment
     NULL equal to NULL, or the section is unknown).
     """
     checked = _static_checks(requests.select("request_id", "id", "course_id", "sec_id"),
-                             sections, enrolments, prerequisites, term)
+                             sections, enrolments, prerequisites, resolve_term(term))
     reason = _first_reason()
     return checked.select("request_id", "id", "course_id", "sec_id",
                           reason.isNull().alias("eligible"), reason.alias("reason"))
 
 
 def apply_registrations(requests: DataFrame, students: DataFrame, sections: DataFrame,
-                        enrolments: DataFrame, prerequisites: DataFrame, term: DataFrame,
+                        enrolments: DataFrame, prerequisites: DataFrame, term: DataFrame | Term | tuple,
                         checkpoint_every: int = 4) -> tuple[DataFrame, DataFrame]:
     """Apply registration requests one after another per student.
 
@@ -374,6 +377,7 @@ def apply_registrations(requests: DataFrame, students: DataFrame, sections: Data
     winner's course and slot ride along in the minimum) and one join; both
     split well even for a student with very many requests.
     """
+    term = resolve_term(term)
     reqs = requests.select("request_id", "requested_at", "id", "course_id", "sec_id")
     known = students.select("id").distinct().withColumn("known", F.lit(True))
     checked = _static_checks(reqs, sections, enrolments, prerequisites, term).join(known, "id", "left")
@@ -412,8 +416,8 @@ def apply_registrations(requests: DataFrame, students: DataFrame, sections: Data
 
     outcomes = _union_all([rejected_static, *decided])
     accepted = outcomes.where("accepted").select("request_id").join(reqs, "request_id")
-    added = accepted.crossJoin(F.broadcast(term.select("semester", "year"))).select(
-        "id", "course_id", "sec_id", "semester", "year", F.lit(None).cast("string").alias("grade"))
+    added = accepted.select("id", "course_id", "sec_id", term.semester_col().alias("semester"),
+                            term.year_col().alias("year"), F.lit(None).cast("string").alias("grade"))
     new_enrolments = enrolments.select("id", *SECTION_KEY[:2], "semester", "year", "grade").unionByName(added)
     return new_enrolments, outcomes
 
@@ -425,9 +429,10 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def apply_drops(drops: DataFrame, enrolments: DataFrame, term: DataFrame) -> DataFrame:
+def apply_drops(drops: DataFrame, enrolments: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
     """Remove the term's enrolment rows named by ``drops(id, course_id)``, any section or grade."""
-    targets = drops.select("id", "course_id").distinct().crossJoin(
-        F.broadcast(term.select("semester", "year")))
+    term = resolve_term(term)
+    targets = drops.select("id", "course_id").distinct().select(
+        "id", "course_id", term.semester_col().alias("semester"), term.year_col().alias("year"))
     return enrolments.join(targets, ["id", "course_id", "semester", "year"], "left_anti").select(
         "id", "course_id", "sec_id", "semester", "year", "grade")

@@ -87,8 +87,9 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec,
     existing key or another new row's key, or a fully set foreign key has no
     parent (for parents given in ``parents``).  Returns ``(new_table,
     rejects)``; ``rejects`` holds each rejected row with the first
-    ``reason``.  Any reject keeps the table unchanged: the new rows pass
-    through a one-row reject count, so the decision stays in the plan.
+    ``reason``.  Any reject keeps the table unchanged: the new rows are kept
+    only while the reject count (a scalar subquery) is zero, so the decision
+    stays in the plan.
     """
     parents = parents or {}
     key = list(spec.primary_key)
@@ -113,8 +114,8 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec,
         reason = reason.when(_all_set(fk.columns) & F.col(f"__fk{i}").isNull(), F.lit(f"foreign_key_{fk.parent}"))
     judged = flagged.withColumn("reason", reason)
     rejects = judged.where(F.col("reason").isNotNull()).select(*table.columns, "reason")
-    n_rejects = rejects.agg(F.count(F.lit(1)).alias("__rejects"))
-    accepted = batch.crossJoin(F.broadcast(n_rejects)).where(F.col("__rejects") == 0).select(*table.columns)
+    n_rejects = rejects.agg(F.count(F.lit(1))).scalar()
+    accepted = batch.where(n_rejects == 0)
     return table.unionByName(accepted), rejects
 
 
@@ -138,10 +139,10 @@ def delete_plan(tables: dict[str, DataFrame], specs: dict[str, TableSpec], table
 
     Returns ``(deleted_rows, new_tables, blocked)``: the rows each table loses
     (following cascades over any number of hops), every changed table after
-    the delete (set-null references cleared), and a one-row DataFrame
-    ``blocked`` that is true when a remaining row still references a deleted
-    row through a no-action key, or a set-null action would clear part of a
-    primary key.  Rows whose predicate is NULL stay.
+    the delete (set-null references cleared), and a boolean column
+    ``blocked`` (a scalar subquery) that is true when a remaining row still
+    references a deleted row through a no-action key, or a set-null action
+    would clear part of a primary key.  Rows whose predicate is NULL stay.
     """
     hit = F.coalesce(predicate, F.lit(False))
     deleted: dict[str, DataFrame] = {table: tables[table].where(hit)}
@@ -173,11 +174,10 @@ def delete_plan(tables: dict[str, DataFrame], specs: dict[str, TableSpec], table
                 if set(fk.columns) & set(spec.primary_key):
                     blockers.append(remaining.join(keys, list(fk.columns), "left_semi").select(F.lit(1).alias("b")))
                 new_tables[name] = delete_set_null(remaining, keys, fk.columns)
-    spark = tables[table].sparkSession
     if blockers:
-        blocked = reduce(DataFrame.unionByName, blockers).agg((F.count(F.lit(1)) > 0).alias("blocked"))
+        blocked = reduce(DataFrame.unionByName, blockers).agg(F.count(F.lit(1)) > 0).scalar()
     else:
-        blocked = spark.range(1).select(F.lit(False).alias("blocked"))
+        blocked = F.lit(False)
     return deleted, new_tables, blocked
 
 
@@ -192,13 +192,14 @@ def delete_cascade(tables: dict[str, DataFrame], specs: dict[str, TableSpec], ta
     built from per-table counts and a one-row block flag, all in one plan.
     """
     deleted, new_tables, blocked = delete_plan(tables, specs, table, predicate)
+    spark = tables[table].sparkSession
     parts = []
     for name in deleted:
-        total = tables[name].agg(F.count(F.lit(1)).alias("total"))
-        after = new_tables[name].agg(F.count(F.lit(1)).alias("after"))
-        parts.append(total.crossJoin(after).select(F.lit(name).alias("table"), "total", "after"))
-    counts = reduce(DataFrame.unionByName, parts)
-    summary = counts.crossJoin(F.broadcast(blocked)).select(
+        total = tables[name].agg(F.count(F.lit(1))).scalar()
+        after = new_tables[name].agg(F.count(F.lit(1))).scalar()
+        parts.append(spark.range(1).select(F.lit(name).alias("table"), total.alias("total"), after.alias("after")))
+    counts = reduce(DataFrame.unionByName, parts).withColumn("blocked", blocked)
+    summary = counts.select(
         "table",
         F.when(F.col("blocked"), F.lit(0)).otherwise(F.col("total") - F.col("after")).cast("bigint").alias("deleted"),
         F.when(F.col("blocked"), F.col("total")).otherwise(F.col("after")).cast("bigint").alias("remaining"),

@@ -8,7 +8,8 @@ Genre and tag tests are case-insensitive substring matches.  Ratings are
 reduced to one row per movie (with map-side partial aggregation) before they
 meet the movie table, so a movie holding a large share of all ratings costs
 one pre-aggregated row per task, not a hot join key.  Thresholds computed
-over a whole genre are one-row aggregates, the only thing we broadcast.
+over a whole genre are one-row aggregates, used as scalar subqueries that
+Spark evaluates once.
 """
 
 from __future__ import annotations
@@ -45,8 +46,7 @@ def titles_reaching_tag_peak(movies: DataFrame, ratings: DataFrame, tags: DataFr
     genre_movies = movies.where(_contains_ci("genres", genre)).select("movieid", "title")
     return (
         genre_movies.join(stats, "movieid")
-        .crossJoin(F.broadcast(threshold))
-        .where(F.col("rating_max") >= F.col("threshold"))
+        .where(F.col("rating_max") >= threshold.scalar())
         .select("title").distinct()
     )
 
@@ -139,10 +139,10 @@ def movies_above_genre_baseline(movies: DataFrame, ratings: DataFrame, genre: st
             / F.col("n_rated").cast("decimal(38,10)"))
         summary = base.agg(F.sum(total).alias("b_num"), F.count(F.lit(1)).alias("b_den"))
     genre_movies = movies.where(_contains_ci("genres", genre)).select("movieid", "title").distinct()
+    base_line = summary.select(F.struct("b_num", "b_den")).scalar()
+    b_num, b_den = base_line.getField("b_num"), base_line.getField("b_den")
     return (
         genre_movies.join(stats, "movieid")
-        .crossJoin(F.broadcast(summary))
-        .where(F.col("b_den") > 0)
-        .where(F.col("rating_sum") * F.col("b_den") >= F.col("b_num") * F.col("n_rated"))
+        .where((b_den > 0) & (F.col("rating_sum") * b_den >= b_num * F.col("n_rated")))
         .select("movieid", "title")
     )

@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
 
+from tessera.functions.terms import resolve_term
+
 SECTION_KEY = ["course_id", "sec_id", "semester", "year"]
 
 WALK_OUTPUT = StructType([
@@ -106,12 +108,13 @@ def replay_registration_log(requests: DataFrame, students: DataFrame, sections:
     rows of the course).
     """
     spark = requests.sparkSession
-    t = term.select(F.col("year").alias("t_year"), F.col("semester").alias("t_sem"))
-    in_term = (F.col("year") == F.col("t_year")) & (F.col("semester") == F.col("t_sem"))
-    enr = enrolments.select("id", *SECTION_KEY, "grade").crossJoin(F.broadcast(t)).withColumn("is_cur", in_term)
-    cur_sections = (sections.select(*SECTION_KEY, "time_slot_id").crossJoin(F.broadcast(t)).where(in_term)
-                    .dropDuplicates(["course_id", "sec_id"]).select("course_id", "sec_id", F.col("time_slot_id").alias("slot"),
-                                                                    F.lit(True).alias("section_known")))
+    term = resolve_term(term)
+    enr = enrolments.select("id", *SECTION_KEY, "grade").withColumn(
+        "is_cur", F.coalesce(term.matches(), F.lit(False)))
+    cur_sections = (sections.select(*SECTION_KEY, "time_slot_id").where(term.matches())
+                    .dropDuplicates(["course_id", "sec_id"])
+                    .select("course_id", "sec_id", F.col("time_slot_id").alias("slot"),
+                            F.lit(True).alias("section_known")))
     other = enr.where(~F.col("is_cur"))
 
     checks = requests.where(F.col("route").isin("canreg", "doreg"))
@@ -149,9 +152,8 @@ def replay_registration_log(requests: DataFrame, students: DataFrame, sections:
     walked = cut_lineage(walked)
     outcomes = walked.where(F.col("kind") == "outcome").select(
         "request_id", "route", "id", "course_id", "sec_id", "outcome")
-    term_cols = term.select("semester", "year")
-    final_rows = walked.where(F.col("kind") == "row").crossJoin(F.broadcast(term_cols)).select(
-        "id", "course_id", "sec_id", "semester", "year", "grade")
+    final_rows = walked.where(F.col("kind") == "row").select(
+        "id", "course_id", "sec_id", term.semester_col().alias("semester"), term.year_col().alias("year"), "grade")
     kept = other.select("id", "course_id", "sec_id", "semester", F.col("year").cast(DecimalType(4, 0)), "grade")
     return outcomes, kept.unionByName(final_rows)
 

@@ -99,8 +99,8 @@ def idle_instructors(instructors: DataFrame, teaching: DataFrame, advisors: Data
     ``null_aware=True`` follows SQL ``NOT IN`` over the union of teaching ids
     and advisor ids: one NULL in that set empties the result.  Rather than a
     null-aware anti join (which Spark plans by broadcasting the whole set),
-    the set is summarised into a one-row flag (count, any NULL), which is
-    safe to broadcast, and the ids are removed with an ordinary anti join.
+    the set is summarised into one row (count, any NULL) used as a scalar
+    subquery, and the ids are removed with an ordinary anti join.
     ``null_aware=False`` ignores NULL advisor references instead.
     """
     busy = _busy_ids(teaching, advisors)
@@ -108,14 +108,14 @@ def idle_instructors(instructors: DataFrame, teaching: DataFrame, advisors: Data
     remaining = instructors.select("id", "name").join(known, "id", "left_anti")
     if not null_aware:
         return remaining.select("name")
-    summary = busy.agg(
+    summary = busy.agg(F.struct(
         F.count(F.lit(1)).alias("n_busy"),
         F.max(F.col("id").isNull().cast("int")).alias("has_null"),
-    )
+    )).scalar()
     return (
-        remaining.crossJoin(F.broadcast(summary))
-        .where((F.coalesce(F.col("has_null"), F.lit(0)) == 0)
-               & (F.col("id").isNotNull() | (F.col("n_busy") == 0)))
+        remaining
+        .where((F.coalesce(summary.getField("has_null"), F.lit(0)) == 0)
+               & (F.col("id").isNotNull() | (summary.getField("n_busy") == 0)))
         .select("name")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import tables
+from tessera.functions.terms import resolve_term
 from tessera.operators import integrity as D
 from tessera.plans.enrolment import log_requests
 from tessera.schemas import UNIVERSITY, load_order, load_rank
@@ -37,13 +38,12 @@ def check_violations(spark: SparkSession, folder: str) -> DataFrame:
     return D.check_violations(_t(spark, folder, "instructors"), UNIVERSITY["instructors"])
 
 
-def registration_batch(web_requests: DataFrame, term: DataFrame) -> DataFrame:
+def registration_batch(web_requests: DataFrame, term) -> DataFrame:
     """The ``doreg`` requests of the log as enrolment rows of the term (grade absent)."""
-    return (
-        log_requests(web_requests, ("doreg",), need=())
-        .crossJoin(F.broadcast(term.select("semester", "year")))
-        .select(F.col("user_id").alias("id"), "course_id", "sec_id", "semester", "year")
-    )
+    term = resolve_term(term)
+    return log_requests(web_requests, ("doreg",), need=()).select(
+        F.col("user_id").alias("id"), "course_id", "sec_id",
+        term.semester_col().alias("semester"), term.year_col().alias("year"))
 
 
 def insert_rows(spark: SparkSession, folder: str, term: DataFrame,
@@ -129,9 +129,11 @@ def capture_inserts(spark: SparkSession, folder: str, term: DataFrame, log_root:
 
     log_root = log_root or new_path(spark, "insert_log")
     reqs = log_requests(_t(spark, folder, "web_requests"), ("doreg",), need=())
-    batch_rows = reqs.crossJoin(F.broadcast(term.select("semester", "year"))).select(
+    term = resolve_term(term)
+    batch_rows = reqs.select(
         F.to_date("requested_at").alias("batch_day"), F.col("user_id").alias("id"), "course_id", "sec_id",
-        "semester", "year", F.lit(None).cast("string").alias("grade"))
+        term.semester_col().alias("semester"), term.year_col().alias("year"),
+        F.lit(None).cast("string").alias("grade"))
     # materialise once, so each daily batch reads the prepared rows instead of the raw log
     batch_rows = cut_lineage(batch_rows)
     days = [r[0] for r in batch_rows.select("batch_day").distinct().orderBy("batch_day").collect()]
