@@ -9,7 +9,6 @@ record it in the session, so later calls agree on it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -91,11 +90,6 @@ def is_local_fs(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_parent(path: str) -> None:
-    if is_local_fs(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan yields too few tasks.
 
