@@ -88,14 +88,40 @@ def delete_set_null(spark: SparkSession, folder: str) -> DataFrame:
     return D.delete_set_null(_t(spark, folder, "students"), gone, ["dept_name"])
 
 
-def reload_dataset(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+def load_university(spark: SparkSession, source: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The nine university tables from ``source``, in load order (parents first).
+
+    ``fmt``: ``parquet`` (a folder with ``<table>.parquet``), ``csv`` (a folder
+    with ``<table>.csv`` files whose headers name the columns) or ``sql`` (a
+    dump of single-line INSERT statements for all tables, such as
+    ``dump_university_sql`` writes).  Every table is cast to its schema.
+    """
+    from tessera.sources.delimited import import_csv
+    from tessera.sources.sqldump import parse_insert_lines
+
+    order = load_order(UNIVERSITY)
+    if fmt == "parquet":
+        return {n: _t(spark, source, n).select(*[F.col(f.name).cast(f.dataType) for f in UNIVERSITY[n].schema])
+                for n in order}
+    if fmt == "csv":
+        return {n: import_csv(spark, f"{source.rstrip('/')}/{n}.csv", UNIVERSITY[n].schema, multi_line=True)
+                for n in order}
+    if fmt == "sql":
+        lines = spark.read.text(source)
+        return {n: parse_insert_lines(lines, n, UNIVERSITY[n].schema)[0] for n in order}
+    raise ValueError("fmt must be 'parquet', 'csv' or 'sql'")
+
+
+def reload_dataset(spark: SparkSession, folder: str, output_root: str | None = None,
+                   fmt: str = "parquet") -> DataFrame:
     """Reload the university tables parents first into a new version and validate them.
 
-    Tables are read in load order, written together under one new version
-    folder, and validated there; returns ``table, rows, violations``.
+    Tables are loaded in load order (from Parquet, CSV or an INSERT dump),
+    written together under one new version folder, parents before children,
+    and validated there; returns ``table, rows, violations``.
     """
     order = load_order(UNIVERSITY)
-    loaded = {name: _t(spark, folder, name).select(*UNIVERSITY[name].columns) for name in order}
+    loaded = load_university(spark, folder, fmt)
     _, written = write_table_set(loaded, output_root, "reload", levels=load_rank(UNIVERSITY))
     reports = [D.table_violations(name, written[name], UNIVERSITY[name], written) for name in order]
     out = reports[0]

@@ -177,3 +177,15 @@ def test_cascade_leaves_no_orphans(spark, odd_dir):
                 assert after <= before, (name, fk.parent)
     assert new["course_sections"].where(F.col("course_id") == victim).count() == 0
     assert new["enrolments"].where(F.col("course_id") == victim).count() == 0
+
+
+def test_dump_reloads_to_the_same_tables(spark, odd_dir, scratch):
+    from tessera import tables
+
+    P.dump_university_sql(spark, odd_dir).select("value").coalesce(1).write.text(f"{scratch}/dump")
+    reloaded = P.load_university(spark, f"{scratch}/dump", fmt="sql")
+    for name, df in reloaded.items():
+        original = tables.load(spark, odd_dir, name).select(*UNIVERSITY[name].columns)
+        assert bag(df.collect()) == bag(original.collect()), name
+    report = {r.table: r.rows for r in P.reload_dataset(spark, f"{scratch}/dump", f"{scratch}/v", fmt="sql").collect()}
+    assert report["enrolments"] == tables.load(spark, odd_dir, "enrolments").count()
