@@ -107,3 +107,41 @@ def test_rocksdb_state_store_gives_same_result(spark, scratch):
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     expected = FD.monthly_movie_average(FD.parse_rating_events(feed_df(spark, MESSAGES)))
     assert bag(final.collect()) == bag(expected.collect())
+
+
+def _parse_by_hand(value):
+    """Parse one message directly from the rules."""
+    import re
+
+    fields = value.split(",")
+
+    def get(i):
+        return fields[i] if i < len(fields) else None
+
+    rating = None
+    r = get(2)
+    if r is not None and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", r.strip()):
+        rating = int(float(r.strip())) if abs(float(r.strip())) < 2 ** 31 else None
+    ts = None
+    d = get(3)
+    if d is not None and re.fullmatch(r"[0-9]{1,2} [A-Za-z]+ [0-9]{4}", d):
+        try:
+            ts = dt.datetime.strptime(d, "%d %B %Y")
+        except ValueError:
+            ts = None
+    return (get(0), get(1), rating, ts, ts and ts.day, ts and ts.month, ts and ts.year)
+
+
+def test_parse_equals_direct_computation_on_random_messages(spark):
+    import random
+
+    rnd = random.Random(9)
+    ratings = ["8", " 8 ", "7.5", "", "ten", "0", "11", "-2", ".5", "5.", "+3", "1e3", "  "]
+    dates = ["3 May 2023", "31 February 2023", "2023-03-04", "29 February 2024", "29 February 2023",
+             "1 January 2022", "12 December 2022", "3 may 2023", " 3 May 2023", "30 April 2023"]
+    values = []
+    for _ in range(400):
+        fields = [f"u{rnd.randint(0, 9)}", f"m{rnd.randint(0, 9)}", rnd.choice(ratings), rnd.choice(dates)]
+        values.append(",".join(fields[:rnd.choice([1, 2, 3, 4, 4, 4, 4])] + (["x"] if rnd.random() < 0.1 else [])))
+    got = [tuple(r) for r in FD.parse_rating_events(feed_df(spark, values)).collect()]
+    assert got == [_parse_by_hand(v) for v in values]

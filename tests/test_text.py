@@ -98,3 +98,45 @@ def test_plan_has_no_python_and_no_cartesian(spark, sf_small):
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _model_by_hand(texts, n, k):
+    """The next-word model computed directly from its rules, one file at a time."""
+    import re
+    from collections import Counter
+
+    pairs = Counter()
+    for text in texts:
+        clean = re.sub(r"[^a-z0-9 .]", "", text.replace("\n", " ").lower())
+        pieces = clean.split(".")
+        for i, piece in enumerate(pieces):
+            tokens = piece.split() + (["$"] if i < len(pieces) - 1 else [])
+            for pos in range(1, len(tokens)):
+                pairs[(", ".join(tokens[max(0, pos - k):pos]), tokens[pos])] += 1
+    totals = Counter()
+    for (context, _), c in pairs.items():
+        totals[context] += c
+    out = {}
+    by_context = {}
+    for (context, word), c in pairs.items():
+        by_context.setdefault(context, []).append((-c, word))
+    for context, items in by_context.items():
+        for rank, (neg, word) in enumerate(sorted(items)[:n], start=1):
+            out[(context, word)] = (-neg / totals[context], rank)
+    return out
+
+
+def test_model_equals_direct_computation_on_random_texts(spark):
+    rnd = random.Random(42)
+    alphabet = ["ab", "cd", "ef", "a", "x1", "Zé", "g-h", "3", "5"]
+    seps = [" ", " ", " ", ". ", ".", "\t", "\r\n", "\n", "  ", "...", " $", ", "]
+    texts = []
+    for _ in range(40):
+        parts = [rnd.choice(alphabet) + rnd.choice(seps) for _ in range(rnd.randint(0, 60))]
+        texts.append("".join(parts))
+    for n, k in [(3, 2), (1, 1), (5, 3)]:
+        got = {(r.context, r.word): (r.probability, r.rank) for r in T.top_next_words(docs(spark, *texts), n, k).collect()}
+        want = _model_by_hand(texts, n, k)
+        assert got.keys() == want.keys()
+        for key, (p, rank) in want.items():
+            assert got[key][1] == rank and got[key][0] == pytest.approx(p, rel=1e-12)
