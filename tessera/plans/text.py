@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera import tables
 from tessera.operators import text as T
+from tessera.session import spread
 from tessera.sources.corpus import write_text_lines
 
 
 def _corpus(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.load(spark, folder, "corpus_files").select("path", "text")
+    return spread(tables.load(spark, folder, "corpus_files").select("path", "text"))
 
 
 def normalize_text(spark: SparkSession, folder: str) -> DataFrame:
