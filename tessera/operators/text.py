@@ -19,8 +19,9 @@ The model predicts a word from the (up to) ``k`` tokens before it:
    the word (code-point order).
 7. ``format_predictions``: lines ``context: word probability``.
 
-Everything is built from Spark's own string and array functions; no Python
-runs per row.  Scale notes: a file is one record, each sentence expands to
+Everything up to the ranked model is built from Spark's own string and array
+functions; only the final text of a probability uses an Arrow-batched Python
+helper.  Scale notes: a file is one record, each sentence expands to
 its pairs from zipped, shifted token arrays so the work stays linear in the
 sentence length, pair counts are pre-aggregated (map-side
 partial aggregation) before any shuffle, and the top-n filter runs as a
@@ -33,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.render import with_shortest_double_text
+from tessera.functions.render import shortest_double_text
 from tessera.session import spread
 
 END_TOKEN = "$"
@@ -164,9 +165,7 @@ def top_next_words(docs: DataFrame, n: int = 3, k: int = 2, id_col: str = "path"
 
 def format_predictions(top: DataFrame) -> DataFrame:
     """``value`` lines ``context: word probability`` (shortest round-trip probability)."""
-    rendered = with_shortest_double_text(top.select("context", "word", "probability"),
-                                         "probability", "probability_text")
-    return rendered.select(
+    return top.select(
         F.concat(F.col("context"), F.lit(": "), F.col("word"), F.lit(" "),
-                 F.col("probability_text")).alias("value")
+                 shortest_double_text(F.col("probability"))).alias("value")
     )

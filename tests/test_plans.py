@@ -12,7 +12,7 @@ from tessera.plans import enrolment, feed, integrity, io, text, university
 SIMPLE = [
     (university, "all_person_names"), (university, "course_instructors"), (university, "idle_instructors"),
     (university, "students_in_all_departments"), (university, "department_income"),
-    (text, "top_next_words"), (text, "format_predictions"), (enrolment, "student_courses"),
+    (text, "top_next_words"), (enrolment, "student_courses"),
     (enrolment, "visible_student_courses"), (integrity, "key_violations"), (integrity, "check_violations"),
     (integrity, "dump_university_sql"), (io, "export_csv"), (feed, "parse_rating_events"),
 ]
@@ -41,3 +41,8 @@ def test_parquet_scans_read_only_needed_columns(spark, sf_small):
     plan = plan_text(university.instructors_below_salary(spark, sf_small))
     assert "ReadSchema: struct<id:string,name:string,salary:decimal(8,2)>" in plan
     assert "PushedFilters: [IsNotNull(salary), LessThan(salary,75000.00)]" in plan
+
+
+def test_only_the_probability_text_uses_python(spark, sf_small):
+    plan = plan_text(text.format_predictions(spark, sf_small))
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import bag, plan_text, same_as_sql
-from tessera.functions.render import with_shortest_double_text
+from tessera.functions.render import shortest_double_text
 from tessera.operators import text as T
 from tessera.plans import text as P
 
@@ -72,11 +72,13 @@ def test_k_and_n_must_be_positive(spark):
 
 def test_shortest_double_text_matches_python_repr(spark):
     rnd = random.Random(7)
-    values = [0.5, 1.0, 1 / 3, 2 / 3, 1e-4, 1e-5, 1.5e-5, 0.1, 0.3, 123.0, 1e16, 5e-324, 2.5e-07]
+    values = [0.5, 1.0, 1 / 3, 2 / 3, 1e-4, 1e-5, 1.5e-5, 0.1, 0.3, 123.0, 1e16, 5e-324, 2.5e-07, 0.0, -0.0,
+              2.1661522519722132e+18, float("nan")]
     values += [rnd.randint(1, n) / n for n in (rnd.randint(1, 10 ** 6) for _ in range(2000))]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    rows = with_shortest_double_text(df, "x", "s").collect()
+    rows = df.select("x", shortest_double_text(F.col("x")).alias("s")).collect()
     assert [(r.x, r.s) for r in rows if r.s != repr(r.x)] == []
+    assert spark.createDataFrame([(None,)], "x double").select(shortest_double_text(F.col("x"))).first()[0] is None
 
 
 def test_format_predictions_lines(spark):
