@@ -42,18 +42,21 @@ def _parse_date(field: Column) -> Column:
 def parse_rating_events(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """``user, movieid, rating, timestamp, day, month, year`` per message (bad ones included)."""
     parts = _fields(F.col(value_col))
-    ts = _parse_date(F.get(parts, 3))
+    parsed = _parse_date(F.get(parts, 3))
     rating = _rating(F.get(parts, 2))
-    return lines.select(
+    staged = lines.select(
         *keep,
         F.get(parts, 0).alias("user"),
         F.get(parts, 1).alias("movieid"),
         _to_int(rating).alias("rating"),
-        ts.alias("timestamp"),
-        F.dayofmonth(ts).alias("day"),
-        F.month(ts).alias("month"),
-        F.year(ts).alias("year"),
+        F.dayofmonth(parsed).alias("day"),
+        F.month(parsed).alias("month"),
+        F.year(parsed).alias("year"),
     )
+    # the date's midnight in UTC, whatever the session's time zone
+    midnight = F.make_timestamp(F.col("year"), F.col("month"), F.col("day"), F.lit(0), F.lit(0), F.lit(0),
+                                F.lit("UTC"))
+    return staged.select(*keep, "user", "movieid", "rating", midnight.alias("timestamp"), "day", "month", "year")
 
 
 def bad_rating_messages(feed: DataFrame, id_col: str = "msg_offset", value_col: str = "value") -> DataFrame:

@@ -145,3 +145,15 @@ def test_parse_equals_direct_computation_on_random_messages(spark):
         values.append(",".join(fields[:rnd.choice([1, 2, 3, 4, 4, 4, 4])] + (["x"] if rnd.random() < 0.1 else [])))
     got = [tuple(r) for r in FD.parse_rating_events(feed_df(spark, values)).collect()]
     assert got == [_parse_by_hand(v) for v in values]
+
+
+def test_timestamp_is_utc_midnight_in_any_session_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = FD.parse_rating_events(feed_df(spark, ["u1,m1,5,3 May 2005"])).select(
+            F.unix_timestamp("timestamp").alias("t"), "day", "month", "year").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.t == int(dt.datetime(2005, 5, 3, tzinfo=dt.timezone.utc).timestamp())
+    assert (row.day, row.month, row.year) == (3, 5, 2005)
