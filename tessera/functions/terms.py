@@ -37,7 +37,7 @@ def term_start(year: Column, semester: Column) -> Column:
     month = F.when(semester.isNull(), None)
     for name, m in SEASON_START_MONTH.items():
         month = month.when(semester == name, F.lit(m))
-    return F.make_timestamp(year.cast("int"), month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return F.make_timestamp(year.cast("int"), month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 @dataclass(frozen=True)

@@ -38,6 +38,8 @@ def current_term(reg_dates: DataFrame, as_of) -> DataFrame:
     """
     if isinstance(as_of, str):
         as_of = _dt.datetime.fromisoformat(as_of)
+    if as_of.tzinfo is None:  # a naive instant is read as UTC
+        as_of = as_of.replace(tzinfo=_dt.timezone.utc)
     started = reg_dates.where(
         (F.col("start_time") < F.lit(as_of)) & F.col("semester").isin("Spring", "Summer", "Fall", "Winter")
     )
