@@ -82,3 +82,18 @@ def test_replay_keeps_fields_and_empty_lines(spark, scratch):
         fh.write('u1,m7,8,3 May 2005\n"u2","m,8",5,1 June 2005\n\nu3,m9\nu4,m1,7,2 May 2005,extra\n')
     got = sorted(r.value for r in replay_messages(spark, root).collect())
     assert got == sorted(["u1,m7,8,3 May 2005", "u2,m,8,5,1 June 2005", "", "u3,m9", "u4,m1,7,2 May 2005,extra"])
+
+
+def test_json_round_trip_of_nested_rows(spark, scratch):
+    from tessera.sources.jsonio import export_json
+
+    schema = ("id string, total decimal(3,0), curr array<struct<course_id:string,grade:string,credits:decimal(2,0)>>, "
+              "sems array<array<struct<course_id:string,grade:string,credits:decimal(2,0)>>>")
+    rows = [("s1", D("12"), [("C1", None, D("3"))], [[], [("C2", "A", D("4")), ("C3", "F", None)]]),
+            ("s2", None, None, []), ("s3", D("-1"), [], [[("C\"4", "B,", D("1"))]])]
+    df = spark.createDataFrame(rows, schema)
+    export_json(df, scratch)
+    back = spark.read.schema(df.schema).json(scratch)
+    assert bag(back.collect()) == bag(df.collect())
+    raw = [json.loads(line) for line in spark.read.text(scratch).toPandas()["value"]]
+    assert all(set(obj) == {"id", "total", "curr", "sems"} for obj in raw)
