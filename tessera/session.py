@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     value = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if value:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(value)
         return value.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
@@ -86,10 +88,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_fs(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster when its scan yields too few tasks.
 
