@@ -88,8 +88,9 @@ def delete_set_null(spark: SparkSession, folder: str) -> DataFrame:
     return D.delete_set_null(_t(spark, folder, "students"), gone, ["dept_name"])
 
 
-def load_university(spark: SparkSession, source: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The nine university tables from ``source``, in load order (parents first).
+def load_tables(spark: SparkSession, source: str, fmt: str = "parquet",
+                specs: dict | None = None) -> dict[str, DataFrame]:
+    """The tables of ``specs`` (default: the nine university tables) from ``source``, parents first.
 
     ``fmt``: ``parquet`` (a folder with ``<table>.parquet``), ``csv`` (a folder
     with ``<table>.csv`` files whose headers name the columns) or ``sql`` (a
@@ -99,31 +100,39 @@ def load_university(spark: SparkSession, source: str, fmt: str = "parquet") -> d
     from tessera.sources.delimited import import_csv
     from tessera.sources.sqldump import parse_insert_lines
 
-    order = load_order(UNIVERSITY)
+    specs = specs or UNIVERSITY
+    order = load_order(specs)
     if fmt == "parquet":
-        return {n: _t(spark, source, n).select(*[F.col(f.name).cast(f.dataType) for f in UNIVERSITY[n].schema])
+        return {n: _t(spark, source, n).select(*[F.col(f.name).cast(f.dataType) for f in specs[n].schema])
                 for n in order}
     if fmt == "csv":
-        return {n: import_csv(spark, f"{source.rstrip('/')}/{n}.csv", UNIVERSITY[n].schema, multi_line=True)
+        return {n: import_csv(spark, f"{source.rstrip('/')}/{n}.csv", specs[n].schema, multi_line=True)
                 for n in order}
     if fmt == "sql":
         lines = spark.read.text(source)
-        return {n: parse_insert_lines(lines, n, UNIVERSITY[n].schema)[0] for n in order}
+        return {n: parse_insert_lines(lines, n, specs[n].schema)[0] for n in order}
     raise ValueError("fmt must be 'parquet', 'csv' or 'sql'")
 
 
+def load_university(spark: SparkSession, source: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The nine university tables from ``source`` (see ``load_tables``)."""
+    return load_tables(spark, source, fmt, UNIVERSITY)
+
+
 def reload_dataset(spark: SparkSession, folder: str, output_root: str | None = None,
-                   fmt: str = "parquet") -> DataFrame:
-    """Reload the university tables parents first into a new version and validate them.
+                   fmt: str = "parquet", specs: dict | None = None) -> DataFrame:
+    """Reload a set of related tables parents first into a new version and validate them.
 
+    ``specs`` describes the tables (default: the nine university tables).
     Tables are loaded in load order (from Parquet, CSV or an INSERT dump),
     written together under one new version folder, parents before children,
-    and validated there; returns ``table, rows, violations``.
+    and validated there against the specs; returns ``table, rows, violations``.
     """
-    order = load_order(UNIVERSITY)
-    loaded = load_university(spark, folder, fmt)
-    _, written = write_table_set(loaded, output_root, "reload", levels=load_rank(UNIVERSITY))
-    reports = [D.table_violations(name, written[name], UNIVERSITY[name], written) for name in order]
+    specs = specs or UNIVERSITY
+    order = load_order(specs)
+    loaded = load_tables(spark, folder, fmt, specs)
+    _, written = write_table_set(loaded, output_root, "reload", levels=load_rank(specs))
+    reports = [D.table_violations(name, written[name], specs[name], written) for name in order]
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

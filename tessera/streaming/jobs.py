@@ -16,6 +16,7 @@ a query's first run and recorded in its checkpoint).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import feed as FD
 from tessera.session import new_path
@@ -51,9 +52,29 @@ def run_feed_query(spark: SparkSession, query: str, source: str, output_root: st
         raise ValueError("state_store must be None or 'rocksdb'")
     aggregate, columns = QUERIES[query]
     output_root = output_root or new_path(spark, f"feed_{query}")
-    checkpoint = checkpoint or f"{output_root}/_checkpoint"
     lines = read_rating_stream(spark, source, glob=glob, max_files_per_trigger=max_files_per_trigger)
     result = aggregate(FD.parse_rating_events(lines)).select(*columns)
+    handle = write_result_stream(result, output_root, checkpoint, kafka_sink=kafka_sink, topic=topic,
+                                 available_now=available_now, name=f"feed_{query}")
+    handle.awaitTermination(timeout) if timeout else handle.awaitTermination()
+    return read_latest(spark, f"{output_root}/result", result.schema)
+
+
+def write_result_stream(result: DataFrame, output_root: str, checkpoint: str | None = None,
+                        kafka_sink: str | None = None, topic: str = "output", available_now: bool = True,
+                        name: str = "result") -> StreamingQuery:
+    """Start publishing a streaming aggregate's whole result after every trigger.
+
+    Messages are ``key='null', value=<columns joined by ','>`` (rows with a
+    NULL field are not published), sent to Kafka when ``kafka_sink`` is given
+    and otherwise written under ``<output_root>/messages``; the typed result is
+    written under ``<output_root>/result``.  Each trigger's output goes to a
+    folder named by its batch id, so a replayed batch replaces its own output.
+    The checkpoint (default ``<output_root>/_checkpoint``) belongs to this
+    query alone.  Returns the running query.
+    """
+    columns = result.columns
+    checkpoint = checkpoint or f"{output_root}/_checkpoint"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -68,11 +89,9 @@ def run_feed_query(spark: SparkSession, query: str, source: str, output_root: st
             batch.unpersist()
 
     writer = (result.writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint).queryName(f"feed_{query}_{abs(hash(output_root)) % 10**8}"))
+              .option("checkpointLocation", checkpoint).queryName(f"{name}_{abs(hash(output_root)) % 10**8}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    handle = writer.start()
-    handle.awaitTermination(timeout) if timeout else handle.awaitTermination()
-    return read_latest(spark, f"{output_root}/result", result.schema)
+    return writer.start()
 
 
 def published_messages(spark: SparkSession, output_root: str) -> DataFrame:
