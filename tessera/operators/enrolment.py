@@ -123,7 +123,9 @@ def visible_student_courses(requests: DataFrame, students: DataFrame, instructor
         )
         .select("request_id", "viewer_id", "student_id", "allowed")
     )
-    taken = student_courses(enrolments, courses).select(
+    # only the students whose lists some allowed request shows
+    shown = judged.where(F.col("allowed")).select(F.col("student_id").alias("id")).distinct()
+    taken = student_courses(enrolments.join(shown, "id", "left_semi"), courses).select(
         F.col("id").alias("c_id"), "course_id", "title", "semester", "year")
     cond = (judged["student_id"] == taken["c_id"]) & judged["allowed"]
     return judged.join(taken, cond, "left").select(
@@ -295,13 +297,19 @@ def _static_checks(requests: DataFrame, sections: DataFrame, enrolments: DataFra
     """
     cur = _term_sections(sections, term)
     offered = _flag(cur, ["course_id"], "offered")
-    taken = _flag(enrolments.where(F.col("grade").isNull() | (F.col("grade") != "F")),
+    # enrolments are cut down to the (student, course) pairs the requests ask about before
+    # they are de-duplicated, so the large table meets only a small set of keys
+    asked = requests.select("id", "course_id").distinct()
+    taken = _flag(enrolments.where(F.col("grade").isNull() | (F.col("grade") != "F"))
+                  .select("id", "course_id").join(asked, ["id", "course_id"], "left_semi"),
                   ["id", "course_id"], "taken")
-    passed = enrolments.where(F.col("grade") != "F").select("id", F.col("course_id").alias("prereq_id")).distinct()
+    needs = (requests.select("request_id", "id", "course_id")
+             .join(prerequisites.select("course_id", "prereq_id"), "course_id"))
+    needed = needs.select("id", "prereq_id").distinct()
+    passed = (enrolments.where(F.col("grade") != "F").select("id", F.col("course_id").alias("prereq_id"))
+              .join(needed, ["id", "prereq_id"], "left_semi").distinct())
     missing = (
-        requests.select("request_id", "id", "course_id")
-        .join(prerequisites.select("course_id", "prereq_id"), "course_id")
-        .join(passed, ["id", "prereq_id"], "left_anti")
+        needs.join(passed, ["id", "prereq_id"], "left_anti")
         .select("request_id").distinct().withColumn("missing_prereq", F.lit(True))
     )
     req_slot = cur.select("course_id", "sec_id", F.col("time_slot_id").alias("slot"),
