@@ -120,12 +120,16 @@ def replay_registration_log(requests: DataFrame, students: DataFrame, sections:
     checks = requests.where(F.col("route").isin("canreg", "doreg"))
     known = students.select("id").distinct().withColumn("known", F.lit(True))
     offered = cur_sections.select("course_id").distinct().withColumn("offered", F.lit(True))
-    taken = (other.where(F.col("grade").isNull() | (F.col("grade") != "F")).select("id", "course_id").distinct()
+    # other terms' rows are cut down to the keys the checks ask about before de-duplication
+    asked = checks.select("id", "course_id").distinct()
+    taken = (other.where(F.col("grade").isNull() | (F.col("grade") != "F")).select("id", "course_id")
+             .join(asked, ["id", "course_id"], "left_semi").distinct()
              .withColumn("taken_before", F.lit(True)))
-    passed = other.where(F.col("grade") != "F").select("id", F.col("course_id").alias("prereq_id")).distinct()
-    missing = (checks.select("request_id", "id", "course_id")
-               .join(prerequisites.select("course_id", "prereq_id").distinct(), "course_id")
-               .join(passed, ["id", "prereq_id"], "left_anti")
+    needs = (checks.select("request_id", "id", "course_id")
+             .join(prerequisites.select("course_id", "prereq_id").distinct(), "course_id"))
+    passed = (other.where(F.col("grade") != "F").select("id", F.col("course_id").alias("prereq_id"))
+              .join(needs.select("id", "prereq_id").distinct(), ["id", "prereq_id"], "left_semi").distinct())
+    missing = (needs.join(passed, ["id", "prereq_id"], "left_anti")
                .groupBy("request_id").agg(F.collect_list("prereq_id").alias("missing")))
     judged = (requests.select("request_id", "requested_at", "route", "id", "course_id", "sec_id")
               .join(known, "id", "left").join(offered, "course_id", "left").join(taken, ["id", "course_id"], "left")
