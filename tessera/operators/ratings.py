@@ -5,8 +5,8 @@ Tables: ``movies(movieid, title, genres)`` with genres separated by ``|``,
 ``tags(movieid, tag)``.  None of them has a key: a movie id may repeat.
 
 Genre and tag tests are case-insensitive substring matches.  Ratings are
-reduced to one row per movie (with map-side partial aggregation) before they
-meet the movie table, so a movie holding a large share of all ratings costs
+first restricted to the movies a query is about, then reduced to one row per
+movie (with map-side partial aggregation) before they meet the movie table, so a movie holding a large share of all ratings costs
 one pre-aggregated row per task, not a hot join key.  Thresholds computed
 over a whole genre are one-row aggregates, used as scalar subqueries that
 Spark evaluates once.
@@ -34,16 +34,26 @@ def _movie_stats(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _ratings_of(ratings: DataFrame, movie_ids: DataFrame) -> DataFrame:
+    """Ratings of the given movies only, before any aggregation.
+
+    The movie list comes from the (small) movie and tag tables, so Spark can
+    broadcast it and filter the ratings where they are read.
+    """
+    return ratings.join(movie_ids, "movieid", "left_semi")
+
+
 def titles_reaching_tag_peak(movies: DataFrame, ratings: DataFrame, tags: DataFrame,
                              tag: str = "quentin tarantino", genre: str = "drama") -> DataFrame:
     """Distinct titles of ``genre`` whose best rating >= the best rating of any tagged movie.
 
     If no tagged movie has a rating the threshold is NULL and nothing qualifies.
     """
-    stats = _movie_stats(ratings).select("movieid", "rating_max")
     tagged = tags.where(_contains_ci("tag", tag)).select("movieid").distinct()
-    threshold = stats.join(tagged, "movieid", "left_semi").agg(F.max("rating_max").alias("threshold"))
     genre_movies = movies.where(_contains_ci("genres", genre)).select("movieid", "title")
+    relevant = tagged.union(genre_movies.select("movieid")).distinct()
+    stats = _movie_stats(_ratings_of(ratings, relevant)).select("movieid", "rating_max")
+    threshold = stats.join(tagged, "movieid", "left_semi").agg(F.max("rating_max").alias("threshold"))
     return (
         genre_movies.join(stats, "movieid")
         .where(F.col("rating_max") >= threshold.scalar())
@@ -127,8 +137,10 @@ def movies_above_genre_baseline(movies: DataFrame, ratings: DataFrame, genre: st
     """
     if baseline not in ("mean_of_totals", "weighted"):
         raise ValueError("baseline must be 'mean_of_totals' or 'weighted'")
-    stats = _movie_stats(ratings).where(F.col("n_rated") > 0)
     base_ids = movies.where(_contains_ci("genres", baseline_genre)).select("movieid").distinct()
+    genre_ids = movies.where(_contains_ci("genres", genre)).select("movieid")
+    relevant = base_ids.union(genre_ids).distinct()
+    stats = _movie_stats(_ratings_of(ratings, relevant)).where(F.col("n_rated") > 0)
     base = stats.join(base_ids, "movieid", "left_semi")
     if baseline == "weighted":
         summary = base.agg(F.sum("rating_sum").alias("b_num"), F.sum("n_rated").alias("b_den"))
