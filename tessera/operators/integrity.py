@@ -38,13 +38,24 @@ def key_violations(df: DataFrame, key, primary: bool = True) -> DataFrame:
 
     ``count`` is the number of rows with exactly that key value (NULL parts
     group together).  A ``UNIQUE`` key (``primary=False``) skips keys holding
-    a NULL, as SQL does.
+    a NULL, as SQL does.  The full table is shuffled only as 8-byte key hashes
+    (pre-aggregated in each task); the full keys of the few rows whose hash
+    repeats are then grouped exactly, so the result does not depend on the
+    hash being free of collisions.
     """
     key = list(key)
-    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
+    # pass 1: count a 64-bit hash of each fully set key; only hashes seen twice can be repeats
+    hashed = F.xxhash64(*[F.col(c) for c in key])
+    repeated = (df.where(_all_set(key)).groupBy(hashed.alias("__h")).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select("__h"))
+    # pass 2: group exactly the rows behind those hashes (collisions fall out as count 1)
+    candidates = df.select(*key).withColumn("__h", hashed).join(repeated, "__h", "left_semi").drop("__h")
+    if primary:
+        candidates = candidates.unionByName(df.where(_any_null(key)).select(*key))
+    counted = candidates.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))
     if primary:
         return counted.where((F.col("count") > 1) | _any_null(key))
-    return counted.where(_all_set(key) & (F.col("count") > 1))
+    return counted.where(F.col("count") > 1)
 
 
 def foreign_key_violations(child: DataFrame, parent: DataFrame, columns, parent_columns=None) -> DataFrame:
