@@ -142,3 +142,19 @@ def test_model_equals_direct_computation_on_random_texts(spark):
         assert got.keys() == want.keys()
         for key, (p, rank) in want.items():
             assert got[key][1] == rank and got[key][0] == pytest.approx(p, rel=1e-12)
+
+
+def test_command_line_job_writes_the_lines(spark, scratch):
+    import os
+
+    from tessera.__main__ import main
+    from tessera.session import local_path
+
+    folder = local_path(scratch)
+    os.makedirs(os.path.join(folder, "in", "t"), exist_ok=True)
+    with open(os.path.join(folder, "in", "t", "a.txt"), "w", encoding="utf-8") as fh:
+        fh.write("A b c. A b d.\nA b c")
+    main(["next-words", "--n", "2", "--k", "2", "--input", f"{scratch}/in", "--output", f"{scratch}/out"])
+    lines = sorted(r.value for r in spark.read.text(f"{scratch}/out").collect())
+    assert lines == ["a, b: c 0.6666666666666666", "a, b: d 0.3333333333333333", "a: b 1.0",
+                     "b, c: $ 1.0", "b, d: $ 1.0"]
