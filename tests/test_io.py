@@ -97,3 +97,11 @@ def test_json_round_trip_of_nested_rows(spark, scratch):
     assert bag(back.collect()) == bag(df.collect())
     raw = [json.loads(line) for line in spark.read.text(scratch).toPandas()["value"]]
     assert all(set(obj) == {"id", "total", "curr", "sems"} for obj in raw)
+
+
+def test_csv_round_trip_keeps_null_apart_from_empty(spark, scratch):
+    df = spark.createDataFrame(AWKWARD + [("000016", None, "", D("1"))], STUDENTS)
+    write_csv(df, scratch, null_value="\\N")
+    back = import_csv(spark, scratch, UNIVERSITY["students"].schema, multi_line=True, empty_text_as_empty=False,
+                      null_value="\\N")
+    assert bag(back.collect()) == bag(df.collect())
