@@ -294,3 +294,33 @@ def test_sample_tables_match_one_at_a_time(spark, data_root, which, term):
         tables.load(spark, folder, "course_sections"), tables.load(spark, folder, "enrolments"),
         tables.load(spark, folder, "prerequisites"), term)
     assert {r.request_id for r in decided.where("accepted").collect()} == want_accepted
+
+
+def test_hot_student_with_a_third_of_all_requests(spark, term):
+    from tessera.operators.registration_log import replay_registration_log
+
+    rnd = random.Random(17)
+    slots = ["T1", "T2", "T3", "T4", None]
+    sections = [(f"C{c}", str(s), "Fall", D("2024"), "B", "1", rnd.choice(slots)) for c in range(12) for s in (1, 2)]
+    students = [f"s{i}" for i in range(20)]
+    enrolments = [(rnd.choice(students), f"C{rnd.randrange(12)}", "1", "Spring", D("2024"), rnd.choice(["A", "F"]))
+                  for _ in range(40)]
+    prereqs = [("C5", "C1"), ("C6", "C2")]
+    base = dt.datetime(2024, 6, 20)
+    requests = []
+    for i in range(600):
+        who = "s0" if i % 3 == 0 else rnd.choice(students)  # s0 sends a third of all requests
+        requests.append((i, base + dt.timedelta(seconds=rnd.randrange(10 ** 5)), rnd.choice(["canreg", "doreg", "drop"]),
+                         who, f"C{rnd.randrange(13)}", str(rnd.choice([1, 2]))))
+    req_df = spark.createDataFrame(requests, "request_id long, requested_at timestamp, route string, id string, "
+                                             "course_id string, sec_id string")
+    tabs = (spark.createDataFrame([(s,) for s in students], "id string"), spark.createDataFrame(sections, SECTION),
+            spark.createDataFrame(enrolments, ENROL), spark.createDataFrame(prereqs, "course_id string, prereq_id string"))
+    fall = (D("2024"), "Fall")
+    want, _ = simulate_log(requests, sections, enrolments, prereqs, set(students), fall)
+    outcomes, _ = replay_registration_log(req_df, *tabs, term)
+    assert {r.request_id: r.outcome for r in outcomes.collect()} == want
+    doreg = [(rid, at, sid, c, s) for (rid, at, route, sid, c, s) in requests if route == "doreg"]
+    _, decided = E.apply_registrations(req_df.where("route = 'doreg'").drop("route"), *tabs, term)
+    assert {r.request_id for r in decided.where("accepted").collect()} == simulate(
+        doreg, sections, enrolments, prereqs, set(students), fall)
