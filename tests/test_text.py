@@ -158,3 +158,21 @@ def test_command_line_job_writes_the_lines(spark, scratch):
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/out").collect())
     assert lines == ["a, b: c 0.6666666666666666", "a, b: d 0.3333333333333333", "a: b 1.0",
                      "b, c: $ 1.0", "b, d: $ 1.0"]
+
+
+def test_hot_context_with_a_third_of_all_pairs(spark):
+    rnd = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(30):
+        body = []
+        for _ in range(200):
+            if rnd.random() < 0.5:
+                body.append("the " + rnd.choice(words))   # context 'the' carries a third of all pairs
+            else:
+                body.append(rnd.choice(words))
+        texts.append(" ".join(body) + ".")
+    got = {(r.context, r.word): (r.probability, r.rank) for r in T.top_next_words(docs(spark, *texts), 3, 1).collect()}
+    want = _model_by_hand(texts, 3, 1)
+    assert got.keys() == want.keys()
+    assert all(got[k][1] == want[k][1] and got[k][0] == pytest.approx(want[k][0], rel=1e-12) for k in want)
