@@ -440,9 +440,14 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 
 
 def apply_drops(drops: DataFrame, enrolments: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:
-    """Remove the term's enrolment rows named by ``drops(id, course_id)``, any section or grade."""
+    """Remove the term's enrolment rows named by ``drops(id, course_id)``, any section or grade.
+
+    Only current-term rows can be dropped, so the other terms' rows pass
+    through untouched and only the current term's rows meet the drops.
+    """
     term = resolve_term(term)
-    targets = drops.select("id", "course_id").distinct().select(
-        "id", "course_id", term.semester_col().alias("semester"), term.year_col().alias("year"))
-    return enrolments.join(targets, ["id", "course_id", "semester", "year"], "left_anti").select(
-        "id", "course_id", "sec_id", "semester", "year", "grade")
+    columns = ["id", "course_id", "sec_id", "semester", "year", "grade"]
+    in_term = F.coalesce(term.matches(), F.lit(False))
+    targets = drops.select("id", "course_id").distinct()
+    kept = enrolments.where(in_term).join(targets, ["id", "course_id"], "left_anti").select(*columns)
+    return enrolments.where(~in_term).select(*columns).unionByName(kept)
