@@ -109,7 +109,10 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec,
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in table.schema.fields
     ])
-    existing = table.select(*key).where(_all_set(key)).distinct().withColumn("__existing", F.lit(True))
+    # the big tables are cut down to the batch's own keys before they are de-duplicated
+    batch_keys = batch.select(*key).where(_all_set(key)).distinct()
+    existing = (table.select(*key).join(batch_keys, key, "left_semi").distinct()
+                .withColumn("__existing", F.lit(True)))
     batch_dups = (batch.where(_all_set(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("__n"))
                   .where(F.col("__n") > 1).select(*key).withColumn("__batch_dup", F.lit(True)))
     flagged = batch.join(existing, key, "left").join(batch_dups, key, "left")
@@ -118,9 +121,9 @@ def insert_rows(table: DataFrame, rows: DataFrame, spec: TableSpec,
     for i, fk in enumerate(spec.foreign_keys):
         if fk.parent not in parents:
             continue
-        pkeys = parents[fk.parent].select(
-            *[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)]).distinct().withColumn(
-            f"__fk{i}", F.lit(True))
+        refs = batch.select(*fk.columns).where(_all_set(fk.columns)).distinct()
+        pkeys = (parents[fk.parent].select(*[F.col(p).alias(c) for p, c in zip(fk.parent_columns, fk.columns)])
+                 .join(refs, list(fk.columns), "left_semi").distinct().withColumn(f"__fk{i}", F.lit(True)))
         flagged = flagged.join(pkeys, list(fk.columns), "left")
         reason = reason.when(_all_set(fk.columns) & F.col(f"__fk{i}").isNull(), F.lit(f"foreign_key_{fk.parent}"))
     judged = flagged.withColumn("reason", reason)
