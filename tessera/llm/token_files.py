@@ -43,7 +43,7 @@ END_ID = 2                     # appended to every document
 DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCS = 1_000        # documents the dictionary is trained on, at most
 LEVEL = 3
-CACHED_PIECES = 400_000        # encoded pieces of text that a worker remembers
+CACHED_PIECES = 1_000_000       # encoded pieces of text that a worker remembers
 INDEX = (("id", "<i8"), ("has_id", "u1"), ("offset", "<u8"), ("count", "<u4"))
 
 _TWO_SPACES = re.compile(r"\s\s")
@@ -122,7 +122,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Encode every text and write the ids to ``folder`` in ascending order of ``doc_id``; returns the manifest.
 
     A null text is an empty one: its document holds the end id alone.  Rows without
-    an id come first; rows that share one follow each other in order of text.
+    an id come first; rows that share one follow each other in an order set by their text.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -151,7 +151,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "file": [name], "n_docs": [len(rows["id"])], "n_tokens": [sum(rows["count"])]})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.repartitionByRange(parts, "doc_id", "text").sortWithinPartitions("doc_id", "text")
+    # ids set the ranges; the hash splits rows that share one, and unlike texts it is small in the sampled bounds
+    ordered = docs.withColumn("hash", F.xxhash64("text")).repartitionByRange(parts, "doc_id", "hash").sortWithinPartitions("doc_id", "hash", "text")
     ordered.mapInArrow(write, "part long, file string, n_docs long, n_tokens long").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
