@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage, new_path
@@ -45,30 +45,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
-def linked_groups(entries: DataFrame, choose: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(entries: DataFrame, may_link: Column, choose: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """(node, component) of all entities with a link, where links need a ``key`` in common.
 
-    ``entries`` has ``key``, ``entity`` and what else ``choose`` needs.  First every
-    entity is compared with one entity of the first group it meets under its keys,
-    which joins large groups by one link per member.  Then ``choose`` gets the pairs
-    ``a``, ``b`` from different groups for each key they share, with the other columns
-    of both, and returns those (a, b) to compare.  ``verify`` keeps the true links.
+    ``entries`` has ``key``, ``entity``, ``apart``, ``first`` and what else the
+    conditions need.  First every entity is compared with one entity that it meets
+    under its keys, the one least ``apart`` from others, which joins large groups by
+    one link per member.  Then all pairs ``a``, ``b`` from different groups count, where
+    the entry of ``a`` is marked ``first`` and ``may_link`` holds; it sees the columns of
+    both with ``_a`` and ``_b`` appended.  ``choose`` gets one row per shared key and
+    returns those (a, b) to compare.  ``verify`` keeps the true links.
     """
-    extra = [c for c in entries.columns if c not in ("key", "entity")]
-    entries, links, linked = entries.repartition("key"), None, None
+    extra = [c for c in entries.columns if c not in ("key", "entity", "apart", "first")]
+    links, linked = None, None
     for sweep in range(SWEEPS + 1):
         placed = entries.withColumn("component", F.col("entity")) if linked is None else (
             entries.join(linked.withColumnRenamed("node", "entity"), "entity", "left").withColumn("component", F.coalesce("component", "entity")))
-        lists = placed.groupBy("key").agg(F.min(F.struct("component", "entity")).alias("least"), F.max("component").alias("most")).where("least.component < most")
+        lists = placed.groupBy("key").agg(F.min(F.struct("apart", "entity", "component")).alias("centre"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         if sweep < SWEEPS:
-            met = placed.join(lists, "key").where("least.component < component")
-            pairs = met.groupBy(F.col("entity").alias("a")).agg(F.min("least.entity").alias("b"))
+            met = placed.join(lists, "key").where("centre.component <> component")
+            pairs = met.groupBy(F.col("entity").alias("a")).agg(F.min("centre")["entity"].alias("b"))
         else:
-            mixed = placed.join(lists.select("key"), "key")
-            present = mixed.select("key", "component").distinct()
-            meeting = present.join(present.withColumnRenamed("component", "other"), "key").where("component < other")
-            side = lambda e, c: mixed.select("key", F.col("component").alias(c), F.col("entity").alias(e), *(F.col(x).alias(f"{x}_{e}") for x in extra))
-            pairs = choose(meeting.join(side("a", "component"), ["key", "component"]).join(side("b", "other"), ["key", "other"]))
+            mixed = written(placed.join(lists.select("key"), "key"), "mixed")
+            here = mixed.where("first").select("key", "component").distinct()
+            meeting = here.join(mixed.select("key", F.col("component").alias("other")).distinct(), "key").where("component <> other")
+            side = lambda rows, e, c: rows.select("key", F.col("component").alias(c), F.col("entity").alias(e), *(F.col(x).alias(f"{x}_{e}") for x in extra))
+            second = side(mixed, "b", "other")
+            pairs = choose(meeting.join(side(mixed.where("first"), "a", "component"), ["key", "component"]).join(second, ["key", "other"]).where(may_link))
         found = written(verify(pairs), "links")
         links = found if links is None else links.union(found)
         linked = written(connected_components(links), "groups")

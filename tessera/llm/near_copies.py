@@ -30,6 +30,7 @@ from tessera.tables import load
 
 SHINGLE = 5
 PERCENT = 75
+NEVER = 1 << 30
 LONGEST = 8     # prefix shingles that a pair may be asked to share
 KINDS = {"entity": "int64", "n": "int32", "key": "uint64"}
 
@@ -65,21 +66,25 @@ def shingle_sets(docs: DataFrame, k: int = SHINGLE) -> DataFrame:
     return docs.mapInArrow(measure, f"doc_id {docs.dtypes[0][1]}, row long, n_shingles long, entity long")
 
 
-def _prefixes(df: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, int]:
-    """For shared shingles in order: the least ``l`` whose prefix holds each, and the chosen ``l``."""
-    spare = n - -(-percent * n // 100) - (n - len(df))     # shared shingles before the last one of the shortest prefix
-    level = np.maximum(1, np.arange(len(df)) - spare + 1)
+def _prefixes(df: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """For shared shingles in order: the least ``l`` whose prefix holds each, the same as the smaller of a pair, and the chosen ``l``.
+
+    A link has ``percent`` of the larger set in common, and more of the smaller one.
+    """
+    alone, at = n - len(df), np.arange(len(df))
+    spare = n - -(-percent * n // 100) - alone     # shared shingles before the last one of the shortest prefix
+    smaller = n - -(-2 * percent * n // (100 + percent)) - alone
     lengths = np.minimum(spare + np.arange(1, LONGEST + 1), len(df))
-    met = np.cumsum(df)[lengths - 1]                       # entries that the prefix meets in the lists of its shingles
+    met = np.cumsum(df)[lengths - 1]               # entries that the prefix meets in the lists of its shingles
     choice = 1 + int(np.argmin(met * (0.1 + 1 / np.arange(1, LONGEST + 1))))
-    return level, choice
+    return np.maximum(1, at - spare + 1), np.maximum(1, at - smaller + 1) if smaller >= 0 else np.full(len(df), NEVER), choice
 
 
 def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """(entity, n, keys, prefix, levels, asked) of the entities that may have a link.
+    """(entity, n, keys, prefix, levels, smaller, asked) of the entities that may have a link.
 
     ``keys`` are the shingles shared with other entities, ``prefix`` the rarest of
-    them, ``levels`` their place in prefixes, ``asked`` the matches a pair must have.
+    them, ``levels`` and ``smaller`` their place in prefixes, ``asked`` the matches a pair must have.
     """
     parts = packed.partitions(docs.sparkSession)
 
@@ -113,10 +118,10 @@ def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> Dat
         rows = []
         for a, b in zip(first, np.append(first[1:], len(entity))):
             if 100 * (b - a) >= percent * n[a]:
-                level, asked = _prefixes(df[a:b], int(n[a]), percent)
+                level, smaller, asked = _prefixes(df[a:b], int(n[a]), percent)
                 held = level <= asked
                 own = key[a:b].view(np.int64)
-                rows.append((int(entity[a]), int(n[a]), own, own[held], level[held], asked))
+                rows.append((int(entity[a]), int(n[a]), own, own[held], level[held], smaller[held], asked))
             if len(rows) == 500:
                 yield _batch(rows)
                 rows = []
@@ -124,12 +129,12 @@ def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> Dat
 
     texts = docs.select(F.col("text").cast("string").alias("text"))
     shared = packed.exchange(texts.mapInArrow(send, packed.schema(**KINDS)), share, packed.schema(**KINDS, df="int32"))
-    return packed.exchange(shared, gather, "entity long, n int, keys array<long>, prefix array<long>, levels array<int>, asked int")
+    return packed.exchange(shared, gather, "entity long, n int, keys array<long>, prefix array<long>, levels array<int>, smaller array<int>, asked int")
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32())
-    names = ("entity", "n", "keys", "prefix", "levels", "asked")
+    kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32())
+    names = ("entity", "n", "keys", "prefix", "levels", "smaller", "asked")
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], list(names))
 
 
@@ -144,14 +149,19 @@ def _verified(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
 def entity_groups(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(node, component) of all entities that have a link."""
     held = written(candidates(docs, k, percent), "near_copies")
-    entries = held.select("entity", "n", "asked", F.explode(F.arrays_zip(F.col("prefix").alias("key"), F.col("levels").alias("level"))).alias("e")).select("entity", "n", "asked", "e.*")
+    prefix = F.explode(F.arrays_zip(F.col("prefix").alias("key"), F.col("levels").alias("level"), F.col("smaller").alias("short"))).alias("e")
+    entries = held.select("entity", "n", F.size("keys").alias("m"), "asked", prefix).select("entity", "n", "m", "asked", "e.*")
+    entries = entries.withColumns({"apart": F.col("n") - F.col("m"), "first": F.col("short") <= F.col("asked")})
+
+    least = F.least("asked_a", "asked_b")
+    needed = percent * (F.col("n_a") + F.col("n_b"))     # times 1 / (100 + percent): what the sets must have in common
+    may_link = ((F.struct("n_a", "a") < F.struct("n_b", "b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
+                & ((100 + percent) * F.least("m_a", "m_b") >= needed) & (F.greatest("short_a", "level_b") <= least))
 
     def enough(met: DataFrame) -> DataFrame:
-        least = F.least("asked_a", "asked_b")
-        met = met.where((F.greatest("level_a", "level_b") <= least) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
         return met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(least).alias("asked")).where("shared >= asked").select("a", "b")
 
-    return linked_groups(entries, enough, lambda pairs: _verified(pairs, held, percent))
+    return linked_groups(entries, may_link, enough, lambda pairs: _verified(pairs, held, percent))
 
 
 def near_copy_groups(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
