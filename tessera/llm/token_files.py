@@ -44,9 +44,11 @@ DICTIONARY_BYTES = 64 << 10
 DICTIONARY_DOCS = 1_000        # documents the dictionary is trained on, at most
 LEVEL = 3
 CACHED_PIECES = 1_000_000       # encoded pieces of text that a worker remembers
+PIECES_AT_ONCE = 1_000
 INDEX = (("id", "<i8"), ("has_id", "u1"), ("offset", "<u8"), ("count", "<u4"))
 
 _TWO_SPACES = re.compile(r"\s\s")
+_ENDINGS = frozenset(",.;:!?")
 _PIECE_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 
@@ -69,6 +71,8 @@ class PieceEncoder:
         self.kind = "<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[str, bytes] = {}
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)    # tokens that begin with a space or line break
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token[0] in "\u0120\u010a"]] = True
 
     @classmethod
     def get(cls, path: str, end_id: int) -> PieceEncoder:
@@ -89,14 +93,28 @@ class PieceEncoder:
         cut = [self.pieces(text) for text in texts]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
-        new = list(set().union(*cut).difference(self.known))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, got in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(got.ids, self.kind).tobytes()
+        new = set().union(*cut).difference(self.known)
+        ended = [p for p in new if p[-1:] in _ENDINGS and p[-2:-1].isalnum()]     # the tokenizer always cuts before such an ending
+        self._learn(list(new.difference(ended).union((p[:-1] for p in ended), _ENDINGS).difference(self.known)))
+        self.known.update((p, self.known[p[:-1]] + self.known[p[-1]]) for p in ended)
         return [b"".join(map(self.known.__getitem__, p)) + self.end for p in cut]
 
 
+    def _learn(self, new: list[str]) -> None:
+        """Encode pieces, many in one text: each starts with the text's only space or break, and so with a token of that kind."""
+        plain = [p for p in new if p[:1] in (" ", "\n") and p[1:2].strip() and " " not in p[1:] and "\n" not in p[1:] and not p[-1].isspace()]
+        groups = [plain[i:i + PIECES_AT_ONCE] for i in range(0, len(plain), PIECES_AT_ONCE)]
+        for group, got in zip(groups, self.tokenizer.encode_batch_fast(["".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(got.ids, self.kind)
+            first = np.flatnonzero(self.opens[ids])
+            if len(first) == len(group):
+                data, bounds = ids.tobytes(), (np.append(first, len(ids)) * ids.itemsize).tolist()
+                self.known.update(zip(group, map(data.__getitem__, map(slice, bounds[:-1], bounds[1:]))))
+        rest = [p for p in new if p not in self.known]
+        for piece, got in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[piece] = np.array(got.ids, self.kind).tobytes()
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
