@@ -25,14 +25,14 @@ def _fields(value: Column) -> Column:
     return F.split(value, ",", -1)
 
 
-def _rating(field: Column) -> Column:
-    """Trimmed field as a decimal number; NULL if it is not one."""
-    trimmed = F.trim(field)
-    return F.when(trimmed.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), trimmed.try_cast("decimal(38,7)"))
+def _is_number(field: Column) -> Column:
+    return F.coalesce(F.trim(field).rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), F.lit(False))
 
 
-def _to_int(number: Column) -> Column:
-    return F.when(F.abs(number) < F.lit(2 ** 31), number.cast("int"))
+def _rating(field: Column) -> Column:
+    """Integer part of a decimal number of any length; NULL for other text and beyond 32 bits."""
+    whole = F.regexp_extract(F.trim(field), r"^[+-]?[0-9]+", 0)
+    return F.when(_is_number(field), F.when(whole == "", 0).otherwise(whole.try_cast("int")))
 
 
 def _parse_date(field: Column) -> Column:
@@ -48,7 +48,7 @@ def parse_rating_events(lines: DataFrame, value_col: str = "value", keep: tuple[
         *keep,
         F.get(parts, 0).alias("user"),
         F.get(parts, 1).alias("movieid"),
-        _to_int(rating).alias("rating"),
+        rating.alias("rating"),
         F.dayofmonth(parsed).alias("day"),
         F.month(parsed).alias("month"),
         F.year(parsed).alias("year"),
@@ -69,7 +69,7 @@ def bad_rating_messages(feed: DataFrame, id_col: str = "msg_offset", value_col:
     parts = _fields(F.col(value_col))
     problem = (
         F.when(F.size(parts) < 4, F.lit("too_few_fields"))
-        .when(_rating(F.get(parts, 2)).isNull(), F.lit("bad_rating"))
+        .when(~_is_number(F.get(parts, 2)), F.lit("bad_rating"))
         .when(_parse_date(F.get(parts, 3)).isNull(), F.lit("bad_date"))
     )
     return feed.select(id_col, value_col, problem.alias("problem")).where(F.col("problem").isNotNull())

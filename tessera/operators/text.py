@@ -35,7 +35,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.render import shortest_double_text
-from tessera.session import spread
 
 END_TOKEN = "$"
 CONTEXT_SEPARATOR = ", "
@@ -159,7 +158,7 @@ def top_next_words(docs: DataFrame, n: int = 3, k: int = 2, id_col: str = "path"
                    text_col: str = "text") -> DataFrame:
     """Whole model over ``docs(id_col, text_col)``: ``context, word, probability, rank``."""
     _check_positive(n=n, k=k)
-    sentences = tokenize_sentences(spread(docs.select(id_col, text_col)), id_col, text_col)
+    sentences = tokenize_sentences(docs.select(id_col, text_col), id_col, text_col)
     return top_next_words_from_pairs(context_pairs(sentences, k), n)
 
 

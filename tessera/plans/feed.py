@@ -16,16 +16,17 @@ from tessera.streaming import jobs
 FEED = "rating_feed"
 
 
-def _feed_source(folder: str) -> tuple[str, str]:
-    return folder, f"{FEED}.parquet"
+def _feed_source(folder: str) -> str:
+    """The feed as a pattern, which a file stream takes for one file as well as for a folder of part files."""
+    return f"{folder.rstrip('/')}/{FEED}.parque[t]"
 
 
 def read_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every message's value, read as a stream from the first offset."""
-    source, glob = _feed_source(folder)
+    source = _feed_source(folder)
     from tessera.session import new_path
 
-    return jobs.capture_feed(spark, source, new_path(spark, "feed_capture"), glob=glob)
+    return jobs.capture_feed(spark, source, new_path(spark, "feed_capture"))
 
 
 def parse_rating_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +42,8 @@ def bad_rating_messages(spark: SparkSession, folder: str, output_root: str | Non
 
 def feed_job(spark: SparkSession, folder: str, query: str, output_root: str | None = None) -> DataFrame:
     """Run streaming query ``q1``..``q4`` over the feed to its end; return the final result."""
-    source, glob = _feed_source(folder)
-    return jobs.run_feed_query(spark, query, source, output_root=output_root, glob=glob)
+    source = _feed_source(folder)
+    return jobs.run_feed_query(spark, query, source, output_root=output_root)
 
 
 def monthly_movie_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,8 +83,8 @@ def write_result_stream(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.session import new_path
 
     root = new_path(spark, "feed_q1")
-    source, glob = _feed_source(folder)
-    jobs.run_feed_query(spark, "q1", source, output_root=root, glob=glob)
+    source = _feed_source(folder)
+    jobs.run_feed_query(spark, "q1", source, output_root=root)
     return jobs.published_messages(spark, root)
 
 

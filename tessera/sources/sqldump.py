@@ -29,7 +29,7 @@ def export_sql_inserts(df: DataFrame, table: str) -> DataFrame:
 
 
 # One value of a VALUES list: a quoted string (quotes doubled inside) or a bare token.
-_VALUE = r"'(?:[^']|'')*'|[^,']+"
+_VALUE = r"'[^']*+(?:''[^']*+)*+'|[^,']+"
 
 
 def parse_insert_lines(lines: DataFrame, table: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
@@ -58,13 +58,18 @@ def parse_insert_lines(lines: DataFrame, table: str, schema: StructType) -> tupl
                 .when(t.startswith("'"), F.replace(F.substring(t, 2, F.length(t) - 2), F.lit("''"), F.lit("'")))
                 .otherwise(t))
 
-    bound = good.select(F.map_from_arrays("names", F.transform("tokens", decoded)).alias("m"))
-    rows = bound.select(*[
-        F.try_element_at("m", F.lit(f.name.lower())).cast(f.dataType).alias(f.name) for f in schema.fields
-    ])
+    # the condition is repeated here because Spark may compute the map before it filters the rows
+    named = F.when(F.size("names") == F.size("tokens"), F.map_from_arrays("names", F.transform("tokens", decoded)))
+    bound = good.select("value", named.alias("m"))
+    cells = {f.name: F.try_element_at("m", F.lit(f.name.lower())) for f in schema.fields}
+    typed = {f.name: cells[f.name].try_cast(f.dataType) for f in schema.fields}
+    misfit = F.lit(False)
+    for name, cell in cells.items():
+        misfit = misfit | (cell.isNotNull() & typed[name].isNull())
+    rows = bound.where(~misfit).select(*[column.alias(name) for name, column in typed.items()])
     rejects = parsed.where(~well_formed & (F.trim(F.col("value")) != "")).select(
         "value", F.when(F.col("ok"), F.lit("value_count")).otherwise(F.lit("not_an_insert")).alias("reason"))
-    return rows, rejects
+    return rows, rejects.union(bound.where(misfit).select("value", F.lit("bad_value")))
 
 
 def import_sql_inserts(spark: SparkSession, path: str, table: str, schema: StructType) -> tuple[DataFrame, DataFrame]:

@@ -14,6 +14,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import shared_dir
 
@@ -29,7 +30,7 @@ def write_version(df: DataFrame, name: str, root: str | None = None,
     """Write ``df`` as a new version of table ``name``; return its path and a reader of it.
 
     ``partition_by`` lays the files out in folders by those columns (for
-    enrolments: by term), so later filters on them skip the other folders.
+    enrolments: by term), so later filters on them skip the other files by their statistics.
     Rows are first rebalanced on those columns, which lets adaptive execution
     merge small partitions and split a hot value over several tasks, so each
     folder gets a few well-sized files.  The reader uses the written schema,
@@ -39,10 +40,9 @@ def write_version(df: DataFrame, name: str, root: str | None = None,
     path = new_version_folder(spark, root, name)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    # folders are named by copies, as a value in a folder name loses the difference between '' and NULL
+    folders = {f"in_{c}": F.col(c) for c in partition_by or ()}
+    df.withColumns(folders).write.mode("errorifexists").partitionBy(*folders).parquet(path)
     return path, spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -37,7 +37,8 @@ def run_feed_query(spark: SparkSession, query: str, source: str, output_root: st
                    checkpoint: str | None = None, glob: str | None = None,
                    max_files_per_trigger: int | None = None, kafka_sink: str | None = None,
                    topic: str = "output", available_now: bool = True, timeout: float | None = None,
-                   state_store: str | None = None) -> DataFrame:
+                   state_store: str | None = None, input_topic: str = "input",
+                   starting_offsets: str = "earliest") -> DataFrame:
     """Run streaming query ``q1``..``q4`` until the available input is consumed.
 
     Writes ``<output_root>/messages`` and ``<output_root>/result`` (one folder
@@ -52,7 +53,7 @@ def run_feed_query(spark: SparkSession, query: str, source: str, output_root: st
         raise ValueError("state_store must be None or 'rocksdb'")
     aggregate, columns = QUERIES[query]
     output_root = output_root or new_path(spark, f"feed_{query}")
-    lines = read_rating_stream(spark, source, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    lines = read_rating_stream(spark, source, input_topic, starting_offsets, glob, max_files_per_trigger)
     result = aggregate(FD.parse_rating_events(lines)).select(*columns)
     handle = write_result_stream(result, output_root, checkpoint, kafka_sink=kafka_sink, topic=topic,
                                  available_now=available_now, name=f"feed_{query}")

@@ -157,3 +157,23 @@ def test_timestamp_is_utc_midnight_in_any_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row.t == int(dt.datetime(2005, 5, 3, tzinfo=dt.timezone.utc).timestamp())
     assert (row.day, row.month, row.year) == (3, 5, 2005)
+
+
+def test_feed_stored_as_part_files_gives_the_same_rows(spark, sf_small, scratch):
+    from tessera.plans import feed as plans
+
+    messages = spark.read.parquet(f"{sf_small}/rating_feed.parquet")
+    messages.repartition(3).write.parquet(f"{scratch}/rating_feed.parquet")
+    for job in (plans.read_rating_stream, plans.heavy_raters):
+        want = sorted(map(str, job(spark, sf_small).collect()))
+        assert want and sorted(map(str, job(spark, scratch).collect())) == want
+
+
+def test_ratings_are_truncated_exactly_whatever_their_length(spark):
+    from tessera.operators import feed
+
+    ratings = ["7.99999999", "8." + "0" * 40, "1" * 40, ".5", "-3.9", "ten"]
+    rows = spark.createDataFrame([(i, f"u,m,{r},3 May 2023") for i, r in enumerate(ratings)], "msg_offset long, value string")
+    got = feed.parse_rating_events(rows, keep=("msg_offset",)).orderBy("msg_offset").collect()
+    assert [r.rating for r in got] == [7, 8, None, 0, -3, None]
+    assert [r.msg_offset for r in feed.bad_rating_messages(rows).collect()] == [5]

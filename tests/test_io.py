@@ -105,3 +105,22 @@ def test_csv_round_trip_keeps_null_apart_from_empty(spark, scratch):
     back = import_csv(spark, scratch, UNIVERSITY["students"].schema, multi_line=True, empty_text_as_empty=False,
                       null_value="\\N")
     assert bag(back.collect()) == bag(df.collect())
+
+
+def test_dump_import_takes_long_values_and_reports_misfits(spark):
+    from tessera.sources.sqldump import parse_insert_lines
+
+    long, quotes = "x" * 100_000, "''" * 20_000
+    lines = [f"insert into t values ('{long}', 1);", f"insert into t values ('{quotes}', 2);", "insert into t values ('a', 'many');"]
+    schema = spark.createDataFrame([], "name string, n int").schema
+    rows, rejects = parse_insert_lines(spark.createDataFrame([(x,) for x in lines], "value string"), "t", schema)
+    assert {r.n: len(r.name) for r in rows.collect()} == {1: 100_000, 2: 20_000}
+    assert [tuple(r) for r in rejects.collect()] == [(lines[2], "bad_value")]
+
+
+def test_version_keeps_empty_and_null_partition_values(spark, scratch):
+    from tessera.sources.versions import write_version
+
+    rows = spark.createDataFrame([("", 1), (None, 2), ("Fall", 3)], "semester string, n int")
+    _, written = write_version(rows, "terms", scratch, ["semester"])
+    assert {r.n: r.semester for r in written.collect()} == {1: "", 2: None, 3: "Fall"}
