@@ -4,12 +4,18 @@ A window is ``k`` consecutive words of one document.  A word goes if any window
 over it also starts in a document with a smaller id; windows are judged on the
 input, so the result does not depend on an order of removal.
 
-Every window is represented by a 64-bit hash.  Each task first settles the
-windows that recur among its own documents and sends on one row per distinct
-window, so a passage that a third of all documents share costs one entry per
-task.  The partition that a hash belongs to finds the smallest id that has it,
-and the ids that repeat it get the hash back.  Their texts are then read once
-more, and every occurrence in them is located and cut.
+First the recurring passages are confirmed.  Every window is represented by a
+64-bit hash.  Each task settles the windows that recur among its own documents and
+sends on one row per distinct window, so a passage that a third of all documents
+share costs one entry per task.  The partition that a hash belongs to finds the
+smallest id that has it, and the ids that repeat it get the hash back.
+
+Then the passages are located.  Each shard of documents compiles the passages
+confirmed for them into an Aho-Corasick automaton over words and streams its
+documents through it once.  A passage comes with the smallest id it was confirmed
+for: all its windows start in documents with smaller ids than that, so every
+occurrence in this or a later document goes.  Shards follow the documents, so the
+work grows with the text and no document visits the automata of others.
 """
 
 from __future__ import annotations
@@ -17,16 +23,18 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import packed
-from tessera.llm.words import mix, slices, split_words
+from tessera.llm.words import Words, mix, slices, split_words
 from tessera.tables import load
 
 WINDOW = 13
+PIECE = 64           # longer passages are compiled in pieces of this many words, which bounds the matches at a word
 NO_ID = 2**63 - 1   # a document without an id counts as the last one
 KINDS = {"id": "int64", "key": "uint64"}
 
@@ -83,6 +91,44 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     return packed.exchange(settled, gather, "id long, keys binary")
 
 
+def compile_passages(codes: list[int], ids: list[int], starts: np.ndarray, doc: np.ndarray, k: int) -> ahocorasick.Automaton | None:
+    """Automaton of the passages that consist of confirmed windows, given by the first word of each.
+
+    Its values are (smallest id that the passage was confirmed for, number of words).
+    """
+    new = np.append(True, (np.diff(starts) > 1) | (np.diff(doc[starts]) > 0))[:len(starts)]
+    ends = starts[np.append(new[1:], True)[:len(starts)]] + k
+    oldest: dict[tuple, int] = {}
+    for a, b in zip(starts[new].tolist(), ends.tolist()):
+        step, owner = max(PIECE, k), ids[doc[a]]
+        cuts = [*range(a, b - k + 1, step)] if b - a > step else [a]
+        for i, j in zip(cuts, [*cuts[1:], b]):
+            piece = tuple(codes[i:j])
+            oldest[piece] = min(owner, oldest.get(piece, owner))
+    if not oldest:
+        return None
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for piece, owner in oldest.items():
+        automaton.add_word(piece, (owner, len(piece)))
+    automaton.make_automaton()
+    return automaton
+
+
+def covered_words(words: Words, ids: list[int], starts: np.ndarray, k: int) -> np.ndarray:
+    """Which words of a shard of documents lie in an occurrence of a confirmed passage."""
+    codes = np.unique(words.hashes, return_inverse=True)[1].tolist()
+    automaton = compile_passages(codes, ids, starts, words.doc, k)
+    opened, closed = [], []
+    bounds = words.first.tolist() if automaton else []
+    for own, a, b in zip(ids, bounds, bounds[1:]):
+        for last, (owner, length) in automaton.iter(tuple(codes[a:b])) if b - a >= k else ():
+            if own >= owner:
+                opened.append(a + last + 1 - length)
+                closed.append(a + last + 1)
+    n = len(codes) + 1
+    return np.cumsum(np.bincount(opened, minlength=n) - np.bincount(closed, minlength=n))[:-1] > 0
+
+
 def remove_repeated_passages(docs: DataFrame, k: int = WINDOW) -> DataFrame:
     """Cut every word covered by a ``k``-word window that a document with a smaller id also has.
 
@@ -98,14 +144,11 @@ def remove_repeated_passages(docs: DataFrame, k: int = WINDOW) -> DataFrame:
             words = split_words(piece.column("text"))
             at, keys = words.windows(k)
             window = np.searchsorted(at, words.first)
-            covered = np.zeros(len(words.hashes) + k, np.int32)
-            for i, found in enumerate(piece.column("keys")):
+            starts = [at[:0]]
+            for found, a, b in zip(piece.column("keys"), window, window[1:]):
                 if found.is_valid:
-                    a, b = window[i], window[i + 1]
-                    hit = at[a:b][np.isin(keys[a:b], np.frombuffer(found.as_buffer(), np.uint64))]
-                    np.add.at(covered, hit, 1)
-                    np.subtract.at(covered, hit + k, 1)
-            keep = np.cumsum(covered)[:len(words.hashes)] == 0
+                    starts.append(at[a:b][np.isin(keys[a:b], np.frombuffer(found.as_buffer(), np.uint64))])
+            keep = ~covered_words(words, piece.column("id").to_pylist(), np.concatenate(starts), k)
             kept = [b" ".join(itertools.compress((text or "").encode().split(), keep[a:b].tolist()))
                     for text, a, b in zip(piece.column("text").to_pylist(), words.first[:-1], words.first[1:])]
             n = words.counts()
