@@ -3,8 +3,7 @@
 Every inserted row is recorded as ``(op='I', batch_day, *row)``.  Each batch
 is written on its own into its ``batch_day=<day>`` partition folder, replacing
 that folder, so a retried batch replaces exactly its own output and the log
-holds each batch once; batches of different days never touch each other's
-folders and may be written concurrently.  Only the log is written; the table
+holds each batch once.  Only the log is written; the table
 is a view over it, so the table and its log can never disagree.
 """
 
@@ -26,13 +25,10 @@ def capture_inserts(rows: DataFrame, log_root: str, batch_day: dt.date) -> None:
     logged.write.mode("overwrite").parquet(batch_path(log_root, batch_day))
 
 
-def capture_batches(batches: dict[dt.date, DataFrame], log_root: str, parallel: int = 4) -> None:
-    """Write several daily batches, each on its own, up to ``parallel`` at a time."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for future in [pool.submit(capture_inserts, rows, log_root, day) for day, rows in batches.items()]:
-            future.result()
+def capture_batches(batches: dict[dt.date, DataFrame], log_root: str) -> None:
+    """Write several daily batches, one after another in order of day."""
+    for day in sorted(batches):
+        capture_inserts(batches[day], log_root, day)
 
 
 def log_view(spark: SparkSession, log_root: str) -> DataFrame:

@@ -49,7 +49,7 @@ def key_violations(df: DataFrame, key, primary: bool = True) -> DataFrame:
     repeated = (df.where(_all_set(key)).groupBy(hashed.alias("__h")).agg(F.count(F.lit(1)).alias("__n"))
                 .where(F.col("__n") > 1).select("__h"))
     # pass 2: group exactly the rows behind those hashes (collisions fall out as count 1)
-    candidates = df.select(*key).withColumn("__h", hashed).join(repeated, "__h", "left_semi").drop("__h")
+    candidates = df.where(_all_set(key)).select(*key).withColumn("__h", hashed).join(repeated, "__h", "left_semi").drop("__h")
     if primary:
         candidates = candidates.unionByName(df.where(_any_null(key)).select(*key))
     counted = candidates.groupBy(*key).agg(F.count(F.lit(1)).alias("count"))

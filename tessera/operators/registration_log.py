@@ -28,14 +28,14 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField, StructType
 
 from tessera.functions.terms import resolve_term
 
 SECTION_KEY = ["course_id", "sec_id", "semester", "year"]
 
 WALK_OUTPUT = StructType([
-    StructField("kind", StringType()), StructField("request_id", LongType()), StructField("route", StringType()),
+    StructField("kind", StringType()), StructField("request_id", StringType()), StructField("route", StringType()),
     StructField("id", StringType()), StructField("course_id", StringType()), StructField("sec_id", StringType()),
     StructField("outcome", StringType()), StructField("grade", StringType()),
 ])
@@ -149,7 +149,9 @@ def replay_registration_log(requests: DataFrame, students: DataFrame, sections:
     stream = events.unionByName(current_rows)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = stream.repartition(n, "id").sortWithinPartitions("id", "kind", "requested_at_us", "request_id")
-    walked = ordered.mapInPandas(walk_requests, WALK_OUTPUT)
+    # pandas turns a column of numbers and NULLs into floats, which would change large ids
+    walked = (ordered.withColumn("request_id", F.col("request_id").cast("string")).mapInPandas(walk_requests, WALK_OUTPUT)
+              .withColumn("request_id", F.col("request_id").cast("long")))
 
     from tessera.session import cut_lineage
 

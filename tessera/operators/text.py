@@ -118,8 +118,8 @@ def context_pairs(sentences: DataFrame, k: int = 2, tokens_col: str = "tokens")
 def ngram_counts(pairs: DataFrame) -> DataFrame:
     """``context, word, pair_count, context_count`` per distinct (context, word)."""
     counted = pairs.groupBy("context", "word").agg(F.count(F.lit(1)).alias("pair_count"))
-    per_context = Window.partitionBy("context")
-    return counted.withColumn("context_count", F.sum("pair_count").over(per_context).cast("bigint"))
+    totals = counted.groupBy("context").agg(F.sum("pair_count").alias("context_count"))
+    return counted.join(totals, "context").select("context", "word", "pair_count", "context_count")
 
 
 def next_word_probabilities(counts: DataFrame) -> DataFrame:

@@ -157,10 +157,12 @@ def capture_inserts(spark: SparkSession, folder: str, term: DataFrame, log_root:
 
     Each calendar day of ``requested_at`` is one batch of inserted enrolment
     rows, written to its own ``batch_day`` partition of the log; a retried
-    batch replaces its own partition, so replaying adds nothing.
+    batch replaces its own partition, so replaying adds nothing.  The table of
+    inserted rows is the temporary view ``inserted_enrolments`` over the log.
+    Without any insert the log is empty.
     """
-    from tessera.operators.changes import capture_batches, log_view
-    from tessera.session import cut_lineage, new_path
+    from tessera.operators.changes import capture_batches, log_view, table_view
+    from tessera.session import new_path
 
     log_root = log_root or new_path(spark, "insert_log")
     reqs = log_requests(_t(spark, folder, "web_requests"), ("doreg",), need=())
@@ -169,11 +171,16 @@ def capture_inserts(spark: SparkSession, folder: str, term: DataFrame, log_root:
         F.to_date("requested_at").alias("batch_day"), F.col("user_id").alias("id"), "course_id", "sec_id",
         term.semester_col().alias("semester"), term.year_col().alias("year"),
         F.lit(None).cast("string").alias("grade"))
-    # materialise once, so each daily batch reads the prepared rows instead of the raw log
-    batch_rows = cut_lineage(batch_rows)
+    # staged by day, so each batch reads its own rows only
+    staged = new_path(spark, "staged_inserts")
+    batch_rows.write.partitionBy("batch_day").parquet(staged)
+    batch_rows = spark.read.schema(batch_rows.schema).parquet(staged)
     days = [r[0] for r in batch_rows.select("batch_day").distinct().orderBy("batch_day").collect()]
     batches = {day: batch_rows.where(F.col("batch_day") == F.lit(day)).drop("batch_day") for day in days}
+    if not batches:
+        return batch_rows.select(F.lit("I").alias("op"), "batch_day", *(c for c in batch_rows.columns if c != "batch_day"))
     capture_batches(batches, log_root)
+    table_view(spark, log_root).createOrReplaceTempView("inserted_enrolments")
     return log_view(spark, log_root)
 
 

@@ -229,7 +229,8 @@ def test_registration_log_equals_one_at_a_time(spark, term):
                    rnd.choice(["Spring", "Fall"]), D("2024"), rnd.choice(["A", "F", None])) for _ in range(30)]
     prereqs = list({(f"C{rnd.randrange(8)}", f"C{rnd.randrange(8)}") for _ in range(6)})
     base = dt.datetime(2024, 6, 20)
-    requests = [(i, base + dt.timedelta(minutes=rnd.randrange(60)), rnd.choice(["canreg", "doreg", "doreg", "drop"]),
+    # ids above 2**53 have no exact float
+    requests = [(2**60 + i, base + dt.timedelta(minutes=rnd.randrange(60)), rnd.choice(["canreg", "doreg", "doreg", "drop"]),
                  rnd.choice(students + ["ghost"]), f"C{rnd.randrange(9)}", str(rnd.choice([1, 2, 3])))
                 for i in range(300)]
     want, want_rows = simulate_log(requests, sections, enrolments, prereqs, set(students), (D("2024"), "Fall"))

@@ -189,3 +189,19 @@ def test_dump_reloads_to_the_same_tables(spark, odd_dir, scratch):
         assert bag(df.collect()) == bag(original.collect()), name
     report = {r.table: r.rows for r in P.reload_dataset(spark, f"{scratch}/dump", f"{scratch}/v", fmt="sql").collect()}
     assert report["enrolments"] == tables.load(spark, odd_dir, "enrolments").count()
+
+
+def test_insert_log_of_daily_batches_with_a_table_view(spark, scratch):
+    from tessera.plans.integrity import capture_inserts
+
+    schema = "request_id long, requested_at timestamp, user_id string, route string, course_id string, sec_id string, target_id string"
+    term = (2024, "Fall")
+    lines = [(i, dt.datetime(2024, 6, 20 + i % 2, 12), f"s{i}", "doreg", "C1", "1", None) for i in range(4)]
+    checks = [(9, dt.datetime(2024, 6, 20, 12), "s9", "canreg", "C1", "1", None)]
+    spark.createDataFrame(lines + checks, schema).write.parquet(f"{scratch}/some/web_requests.parquet")
+    spark.createDataFrame(checks, schema).write.parquet(f"{scratch}/none/web_requests.parquet")
+    empty = capture_inserts(spark, f"{scratch}/none", term)
+    log = capture_inserts(spark, f"{scratch}/some", term)
+    assert empty.count() == 0 and empty.columns == log.columns
+    assert sorted((r.op, r.batch_day.day, r.id) for r in log.collect()) == [("I", 20, "s0"), ("I", 20, "s2"), ("I", 21, "s1"), ("I", 21, "s3")]
+    assert sorted(r.id for r in spark.table("inserted_enrolments").collect()) == ["s0", "s1", "s2", "s3"]

@@ -176,3 +176,7 @@ def test_hot_context_with_a_third_of_all_pairs(spark):
     want = _model_by_hand(texts, 3, 1)
     assert got.keys() == want.keys()
     assert all(got[k][1] == want[k][1] and got[k][0] == pytest.approx(want[k][0], rel=1e-12) for k in want)
+
+
+def test_context_counts_need_no_window(spark, sf_small):
+    assert "Window" not in plan_text(P.ngram_counts(spark, sf_small))
