@@ -72,11 +72,12 @@ def _prefixes(df: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndar
     A link has ``percent`` of the larger set in common, and more of the smaller one.
     """
     alone, at = n - len(df), np.arange(len(df))
-    spare = n - -(-percent * n // 100) - alone     # shared shingles before the last one of the shortest prefix
+    common = -(-percent * n // 100)                # no link has fewer, so a pair is never asked to share more
+    spare = n - common - alone                     # shared shingles before the last one of the shortest prefix
     smaller = n - -(-2 * percent * n // (100 + percent)) - alone
-    lengths = np.minimum(spare + np.arange(1, LONGEST + 1), len(df))
-    met = np.cumsum(df)[lengths - 1]               # entries that the prefix meets in the lists of its shingles
-    choice = 1 + int(np.argmin(met * (0.1 + 1 / np.arange(1, LONGEST + 1))))
+    asked = np.arange(1, min(LONGEST, common) + 1)
+    met = np.cumsum(df)[spare + asked - 1]         # entries that the prefix meets in the lists of its shingles
+    choice = 1 + int(np.argmin(met * (0.1 + 1 / asked)))
     return np.maximum(1, at - spare + 1), np.maximum(1, at - smaller + 1) if smaller >= 0 else np.full(len(df), NEVER), choice
 
 
