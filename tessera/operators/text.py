@@ -82,8 +82,8 @@ def tokenize_sentences(docs: DataFrame, id_col: str = "path", text_col: str = "t
     )
 
 
-def context_pairs(sentences: DataFrame, k: int = 2, tokens_col: str = "tokens") -> DataFrame:
-    """Every (context, word) occurrence; repeats are kept.
+def context_pairs(sentences: DataFrame, k: int = 2, tokens_col: str = "tokens", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every (context, word) occurrence, with the sentence's columns ``keep``; repeats are kept.
 
     For the token at 1-based position ``i >= 2`` the context is tokens
     ``max(1, i-k) .. i-1`` joined by ``", "``.
@@ -110,8 +110,8 @@ def context_pairs(sentences: DataFrame, k: int = 2, tokens_col: str = "tokens")
     lags = [F.col(f"z.lag{lag}") for lag in range(k, 0, -1)]
     return (
         sentences.where(F.size(tokens) > 1)
-        .select(F.explode(F.arrays_zip(*columns)).alias("z"))
-        .select(F.concat_ws(CONTEXT_SEPARATOR, *lags).alias("context"), F.col("z.word").alias("word"))
+        .select(*keep, F.explode(F.arrays_zip(*columns)).alias("z"))
+        .select(*keep, F.concat_ws(CONTEXT_SEPARATOR, *lags).alias("context"), F.col("z.word").alias("word"))
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera import tables
 from tessera.operators import enrolment as E
+from tessera.operators import progress, timetable
 from tessera.sources.versions import write_version
 
 # Enrolment versions are laid out by term, so jobs about one term read only its files.
@@ -114,6 +115,28 @@ def apply_drops(spark: SparkSession, folder: str, term: DataFrame, output_root:
     return written
 
 
+def missing_prerequisite_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Every course that students still have to pass before the courses they asked for."""
+    asked = _t(spark, folder, "web_requests").where(F.col("route").isin("canreg", "doreg")).select(F.col("user_id").alias("id"), "course_id")
+    return progress.missing_prerequisites(asked, _t(spark, folder, "enrolments"), _t(spark, folder, "prerequisites"))
+
+
+def refresh_total_credits(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Write students with the credits they earned as a new table version; return stored and earned credits."""
+    students = _t(spark, folder, "students")
+    earned = progress.earned_credits(students, _t(spark, folder, "enrolments"), _t(spark, folder, "courses"))
+    write_version(progress.with_earned_credits(students, earned), "students", output_root)
+    return earned
+
+
+def student_timetables(spark: SparkSession, folder: str, term: DataFrame, slots: DataFrame,
+                       output_root: str | None = None) -> DataFrame:
+    """Write the course pages with days and hours as a new version; return every student's timetable."""
+    pages = timetable.course_pages(course_details(spark, folder, term), slots)
+    write_version(pages, "course_pages", output_root)
+    return timetable.student_timetables(_t(spark, folder, "enrolments"), _t(spark, folder, "course_sections"), slots, term)
+
+
 # Cross-check SQL over views named like the tables; the current term is given as a CTE ``term``.
 TERM_CALENDAR_SQL = """
 WITH t AS (SELECT DISTINCT year, semester FROM course_sections)
@@ -317,3 +340,27 @@ SELECT s.id, s.name, s.dept_name AS department, s.tot_cred AS total_credits,
   coalesce(sems.sems, []) AS sems
 FROM students s CROSS JOIN has_cur LEFT JOIN cur ON cur.id = s.id LEFT JOIN sems ON sems.id = s.id
 """
+
+REFRESH_TOTAL_CREDITS_SQL = """
+SELECT s.id, s.tot_cred AS stored_credits, CAST(coalesce(sum(c.credits), 0) AS BIGINT) AS earned_credits
+FROM students s
+LEFT JOIN (SELECT DISTINCT id, course_id FROM enrolments WHERE grade <> 'F') e ON e.id = s.id
+LEFT JOIN courses c ON c.course_id = e.course_id
+GROUP BY s.id, s.tot_cred
+"""
+
+MISSING_PREREQUISITE_CHAINS_SQL = """
+WITH RECURSIVE passed AS (SELECT DISTINCT id, course_id FROM enrolments WHERE grade <> 'F'),
+asked AS (
+  SELECT DISTINCT user_id AS id, course_id FROM web_requests
+  WHERE route IN ('canreg', 'doreg') AND user_id IS NOT NULL AND course_id IS NOT NULL
+), steps AS (
+  SELECT id, course_id, course_id AS required_id, 0 AS distance FROM asked
+  UNION
+  SELECT s.id, s.course_id, p.prereq_id, s.distance + 1
+  FROM steps s JOIN prerequisites p ON p.course_id = s.required_id
+  WHERE s.distance < 50 AND NOT EXISTS (SELECT 1 FROM passed d WHERE d.id = s.id AND d.course_id = p.prereq_id)
+)
+SELECT id, course_id, required_id, min(distance) AS distance FROM steps WHERE distance > 0
+GROUP BY id, course_id, required_id
+"""

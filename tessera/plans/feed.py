@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera import tables
 from tessera.operators import feed as FD
+from tessera.operators.recommendation import recommend
 from tessera.sources.versions import write_version
+from tessera.session import new_path
 from tessera.streaming import jobs
+from tessera.streaming.ratings_table import update_ratings_table
 
 FEED = "rating_feed"
 
@@ -24,8 +27,6 @@ def _feed_source(folder: str) -> str:
 def read_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every message's value, read as a stream from the first offset."""
     source = _feed_source(folder)
-    from tessera.session import new_path
-
     return jobs.capture_feed(spark, source, new_path(spark, "feed_capture"))
 
 
@@ -80,8 +81,6 @@ def daily_hot_movies_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_result_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The messages published by the last trigger of the monthly-average job."""
-    from tessera.session import new_path
-
     root = new_path(spark, "feed_q1")
     source = _feed_source(folder)
     jobs.run_feed_query(spark, "q1", source, output_root=root)
@@ -93,6 +92,19 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     return FD.late_messages(tables.load(spark, folder, FEED))
 
 
+def current_ratings_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Bring the table of each user's current rating of each movie up to date with the feed, and return it."""
+    ratings = update_ratings_table(spark, _feed_source(folder), table or new_path(spark, "current_ratings"))
+    return ratings.select("user", "movieid", "rating", "rated_on")
+
+
+def movie_recommendations_job(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
+    """Write ten recommended movies for every user; return how each user's last rating was predicted."""
+    tested, recommended = recommend(tables.load(spark, folder, FEED))
+    write_version(recommended, "recommendations", output_root)
+    return tested
+
+
 # Cross-check SQL over a view rating_feed (DuckDB), for the batch forms of the aggregates.
 _PARSED_SQL = r"""
 WITH parts AS (SELECT string_split(value, ',') AS f FROM rating_feed),
@@ -140,6 +152,18 @@ SELECT 'null' AS key, movieid || ',' || year || ',' || month || ',' || avg_ratin
 FROM res WHERE movieid IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
 """
 
+CURRENT_RATINGS_SQL = r"""
+WITH parts AS (SELECT msg_offset, string_split(value, ',') AS f FROM rating_feed),
+rated AS (
+  SELECT msg_offset, f[1] AS "user", f[2] AS movieid, CAST(try_strptime(f[4], '%-d %B %Y') AS DATE) AS rated_on,
+    CASE WHEN regexp_full_match(trim(f[3]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+         THEN CAST(trunc(CAST(trim(f[3]) AS DECIMAL(38,7))) AS INTEGER) END AS rating
+  FROM parts
+)
+SELECT "user", movieid, rating, rated_on FROM rated WHERE rating IS NOT NULL AND rated_on IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY "user", movieid ORDER BY rated_on DESC, msg_offset DESC) = 1
+"""
+
 READ_RATING_STREAM_SQL = "SELECT value FROM rating_feed"
 
 LATE_MESSAGES_SQL = r"""

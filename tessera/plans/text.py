@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import tables
+from tessera.operators import prediction as P
 from tessera.operators import text as T
 from tessera.sources.corpus import write_text_lines
 
@@ -46,6 +47,17 @@ def format_predictions(spark: SparkSession, folder: str, n: int = 3, k: int = 2)
     return T.format_predictions(top_next_words(spark, folder, n, k))
 
 
+def complete_unfinished_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """The unfinished last sentence of each file, continued with the likeliest words."""
+    return P.complete_unfinished(_corpus(spark, folder))
+
+
+def next_word_accuracy_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the next word is among the model's three predictions, per topic that it has not learned from."""
+    docs = _corpus(spark, folder)
+    return P.accuracy_by_topic(docs.select(P.topic_of(docs["path"]).alias("topic"), "text"))
+
+
 def corpus_next_word_job(spark: SparkSession, input_path: str, output_path: str,
                          n: int = 3, k: int = 2, glob: str | None = None) -> DataFrame:
     """Whole job: read every file under ``input_path``, build the model, write lines.
@@ -75,7 +87,7 @@ WITH norm AS (
          unnest(parts) AS piece, unnest(generate_series(1, len(parts))) AS sentence_no
   FROM pieces
 ), sentences AS (
-  SELECT path, sentence_no,
+  SELECT path, sentence_no, n_parts,
          list_filter(string_split(piece, ' '), lambda x: x <> '')
            || CASE WHEN sentence_no < n_parts THEN ['$'] ELSE [] END AS tokens
   FROM numbered
@@ -125,3 +137,46 @@ FORMAT_PREDICTIONS_SQL = (
     "SELECT context || ': ' || word || ' ' || CAST(probability AS VARCHAR) AS value FROM ("
     + TOP_NEXT_WORDS_SQL + ")"
 )
+
+NEXT_WORD_ACCURACY_BY_TOPIC_SQL = _SENTENCES_SQL + r"""
+, positions AS (
+  SELECT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS topic, tokens, unnest(generate_series(2, len(tokens))) AS i
+  FROM sentences WHERE len(tokens) > 1
+), own AS (
+  SELECT topic, array_to_string(tokens[greatest(1, i - 2):i - 1], ', ') AS context, tokens[i] AS word, count(*) AS n
+  FROM positions GROUP BY ALL
+), topics AS (SELECT DISTINCT topic FROM own), others AS (
+  SELECT t.topic, o.context, o.word, sum(o.n) AS n FROM topics t JOIN own o ON o.topic <> t.topic GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, context ORDER BY n DESC, word) AS place FROM others
+)
+SELECT topic, CAST(sum(n) AS BIGINT) AS words,
+  CAST(sum(CASE WHEN (topic, context) IN (SELECT (topic, context) FROM others) THEN n ELSE 0 END) AS BIGINT) AS known,
+  CAST(sum(CASE WHEN (topic, context, word) IN (SELECT (topic, context, word) FROM ranked WHERE place <= 3) THEN n ELSE 0 END) AS BIGINT) AS hits,
+  hits / words AS accuracy
+FROM own GROUP BY topic
+"""
+
+COMPLETE_UNFINISHED_SENTENCES_SQL = _PAIRS_SQL + r"""
+, best AS (
+  SELECT context, word FROM (
+    SELECT context, word, row_number() OVER (PARTITION BY context ORDER BY pair_count DESC, word) AS place FROM counts)
+  WHERE place = 1
+), fragments AS (
+  SELECT path, tokens AS given FROM sentences WHERE sentence_no = n_parts AND len(tokens) > 0
+), walk AS (
+  WITH RECURSIVE steps AS (
+    SELECT path, given, given AS tokens, []::VARCHAR[] AS served, array_to_string(given[-2:], ', ') AS context,
+           NULL::VARCHAR AS ended FROM fragments
+    UNION ALL
+    SELECT path, given, CASE WHEN why IS NULL THEN list_append(tokens, next) ELSE tokens END, list_append(served, s.context),
+           CASE WHEN why IS NULL THEN array_to_string(list_append(tokens, next)[-2:], ', ') END, why
+    FROM (
+      SELECT s.*, b.word AS next, CASE WHEN list_contains(s.served, s.context) THEN 'loop' WHEN b.word IS NULL THEN 'unknown_context'
+                                       WHEN b.word = '$' THEN 'sentence_end' END AS why
+      FROM steps s LEFT JOIN best b ON b.context = s.context WHERE s.ended IS NULL) s
+  ) SELECT * FROM steps
+)
+SELECT path, array_to_string(given, ' ') AS fragment, array_to_string(tokens[len(given) + 1:], ' ') AS completion, ended
+FROM walk WHERE ended IS NOT NULL
+"""

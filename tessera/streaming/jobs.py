@@ -20,8 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import feed as FD
 from tessera.session import new_path
-from tessera.streaming.sinks import publish_kafka, read_latest, to_messages, write_batch
-from tessera.streaming.sources import read_rating_stream
+from tessera.streaming.replay import replay_csv
+from tessera.streaming.sinks import latest_batch_id, publish_kafka, read_latest, to_messages, write_batch
+from tessera.streaming.sources import latest_offset, read_rating_stream
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -120,3 +121,45 @@ def quarantine(spark: SparkSession, source: str, output_path: str, checkpoint: s
               .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output_path))
     handle.awaitTermination()
     return spark.read.parquet(output_path)
+
+
+def replay_into_query(spark: SparkSession, csv_path: str, query: str, source: str, output_root: str | None = None,
+                      input_topic: str = "input", output_topic: str = "output", starting_offsets: str = "latest",
+                      kafka_sink: str | None = None) -> DataFrame:
+    """Replay a CSV file into the topic at ``source`` while feed query ``q1``..``q4`` runs on what arrives.
+
+    The query subscribes first, by default from the topic's latest message, so it sees
+    the replayed messages and nothing older.  After every trigger its whole result goes
+    to ``output_topic`` (Kafka) or ``<output_root>/messages``.  Returns the ``value`` of every message received.
+    The position where it started is kept in ``output_root``, and a restart holds to it.
+    """
+    if query not in QUERIES:
+        raise ValueError(f"unknown query {query!r}; expected one of {sorted(QUERIES)}")
+    output_root = output_root or new_path(spark, "rating_replay")
+    if starting_offsets == "latest" and not source.startswith("kafka://"):
+        starting_offsets = _kept_start(spark, source, f"{output_root}/start")
+    aggregate, columns = QUERIES[query]
+    lines = read_rating_stream(spark, source, input_topic, starting_offsets)
+    result = aggregate(FD.parse_rating_events(lines)).select(*columns)
+    received = f"{output_root}/received"
+    running = [
+        write_result_stream(result, output_root, kafka_sink=kafka_sink, topic=output_topic, available_now=False, name=f"replay_{query}"),
+        lines.select("value").writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", f"{output_root}/_received").start(received)]
+    try:
+        for handle in running:
+            handle.processAllAvailable()      # subscribed: messages from here on are new
+        replay_csv(spark, csv_path, source, input_topic)
+        for handle in running:
+            handle.processAllAvailable()
+    finally:
+        for handle in running:
+            handle.stop()
+    return spark.read.schema("value string").parquet(received)
+
+
+def _kept_start(spark: SparkSession, source: str, path: str) -> str:
+    """The first offset after the topic's latest message when ``path`` was first written."""
+    if latest_batch_id(spark, path) is None:
+        write_batch(spark.createDataFrame([(latest_offset(spark, source) + 1,)], "first bigint"), path, 0)
+    return str(read_latest(spark, path, "first bigint").first()["first"])
