@@ -21,6 +21,7 @@ PATTERNS = {
     "hex": ("[0-9a-f]{24,}", 0, 24),
 }
 
+AT_ONCE = 256
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "0123456789abcdefABCDEFghijklmnopqrstuvwxyzGHIJKLMNOPQRSTUVWXYZ+/_=-"
@@ -29,20 +30,31 @@ CLASSES = {
     "entropy_hex": ("^[0-9A-Fa-f]+$", 3.0),
     "entropy_text": ("^[A-Za-z0-9+/_=-]+$", 3.8),
 }
-# Never secrets: strings without a digit or without a letter, UUIDs, dates, dotted or dashed words, examples.
+# Never secrets: strings without a digit or without a letter, UUIDs, dates, joined words and paths
+# (whose parts may end in a short number), examples.
 ALLOWED = (
     "^[^0-9]*$", "^[^A-Za-z]*$",
     "^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    "^[A-Za-z]*([-_/=+][A-Za-z]+|[-_/=+][0-9]+)*$",
+    "^[A-Za-z]*+(?:[-_/=+](?:[A-Za-z]++|[0-9]++))*+$",
+    "^[A-Za-z]*+[0-9]{0,4}+(?:[-_/=+]++[A-Za-z]*+[0-9]{0,4}+)*+$",
     "(?i)example|sample|placeholder|xxxx",
 )
 
 
-def _located(text: Column, pattern: str, group: int, least: int, rank: int, kind: str) -> Column:
-    """Spans (start, rank, end, kind, value) of the pattern's matches whose group is long enough, in code points."""
+def _pieces(text: Column, pattern: str, group: int) -> Column:
+    """The text cut at the pattern's matches: (gap, whole, value) of each match, and the gap that is left."""
     whole, value = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>").alias("spans"))
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
+
+
+def _located(text: Column, pattern: str, group: int, least: int, rank: int, kind: str) -> Column:
+    """Spans (start, rank, end, kind, value) of the pattern's matches whose group is long enough, in code points.
+
+    Appending to a list copies it, so matches are handled in groups of ``AT_ONCE``; each
+    group goes on from where the last one ended.
+    """
+    empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
 
     def step(done: Column, piece: Column) -> Column:
         begin = done["at"] + F.length(piece["gap"])
@@ -51,7 +63,21 @@ def _located(text: Column, pattern: str, group: int, least: int, rank: int, kind
         long_enough = F.coalesce(F.length(piece["value"]) >= least, F.lit(False))
         return F.struct(end.alias("at"), F.when(long_enough, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda done: done["spans"])).otherwise(start["spans"])
+    def all_groups(pieces: Column) -> Column:
+        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(pieces) - 1) / AT_ONCE).cast("int")), lambda i: F.slice(pieces, i * AT_ONCE + 1, AT_ONCE))
+        goes_on = lambda done: F.struct(F.element_at(done, -1)["at"].alias("at"), empty.alias("spans"))
+        done = F.aggregate(groups, F.array(start), lambda done, group: F.array_append(done, F.aggregate(group, goes_on(done), step)))
+        return F.flatten(F.transform(done, lambda x: x["spans"]))
+
+    # the one-element array binds the pieces to a name, so that they are computed once
+    return F.when(text.rlike(pattern), F.get(F.transform(F.array(_pieces(text, pattern, group)), all_groups), F.lit(0))).otherwise(empty)
+
+
+def _without(text: Column, pattern: str, group: int, least: int) -> Column:
+    """The text with spaces in place of the pattern's matches, so that all places stay the same."""
+    blank = lambda p: F.when(F.length(p["value"]) >= least, F.repeat(F.lit(" "), F.length(p["whole"]))).otherwise(F.coalesce(p["whole"], F.lit("")))
+    blanked = F.array_join(F.transform(_pieces(text, pattern, group), lambda p: F.concat(p["gap"], blank(p))), "")
+    return F.when(text.rlike(pattern), blanked).otherwise(text)
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
@@ -83,16 +109,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``secrets``: spans (start, rank, end, kind, value) in order of start and rank.
 
     Pattern matches are leftmost and do not overlap within their kind; high-entropy
-    strings are added where no pattern matched.  A null or empty text has no spans.
-    A column of ``docs`` called ``secrets`` is replaced.
+    strings are added from the text between them.  A null or empty text has no spans, and
+    a text of any length is searched whole.  Repeated rows each get their spans.  A column of
+    ``docs`` called ``secrets`` is replaced; other columns pass through.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = [_located(text, *rule, rank, kind) for rank, (kind, rule) in enumerate(PATTERNS.items())]
-    rank, plain = len(PATTERNS), F.col("secrets")
-    candidates = F.transform(_located(text, CANDIDATE, 0, WINDOW, rank, ""), lambda s: s.withField(
-        "kind", F.when(s["value"].rlike(CLASSES["entropy_hex"][0]), "entropy_hex").otherwise("entropy_text")))
-    new = F.filter(candidates, lambda c: ~F.exists(plain, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])) & _suspicious(c))
-    return docs.withColumn("secrets", F.concat(*found)).withColumn("secrets", F.array_sort(F.concat(plain, new)))
+    rest = docs.withColumn("secrets", text)
+    for rule in PATTERNS.values():
+        rest = rest.withColumn("secrets", _without(F.col("secrets"), *rule))
+    kind = lambda s: F.when(s["value"].rlike(CLASSES["entropy_hex"][0]), "entropy_hex").otherwise("entropy_text")
+    candidates = F.transform(_located(F.col("secrets"), CANDIDATE, 0, WINDOW, len(PATTERNS), ""), lambda s: s.withField("kind", kind(s)))
+    return rest.withColumn("secrets", F.array_sort(F.concat(*found, F.filter(candidates, _suspicious))))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
