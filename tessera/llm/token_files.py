@@ -57,7 +57,8 @@ class PieceEncoder:
 
     The byte-level tokenizer never joins a character with white space after it, so
     a text may be cut before every space that follows another character, and a
-    piece always has the same ids.
+    piece always has the same ids.  A text that spells out one of the tokenizer's added
+    tokens (such as an end-of-text mark) is encoded whole, as the tokenizer cuts it there.
     """
 
     _made: dict[str, PieceEncoder] = {}
@@ -67,7 +68,7 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True       # their strings in a text are ordinary text
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = "<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[str, bytes] = {}
@@ -90,15 +91,16 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Serialised ids of each text, with the end id."""
-        cut = [self.pieces(text) for text in texts]
+        marked = {i for i, text in enumerate(texts) if any(token in text for token in self.added)}
+        cut = [[] if i in marked else self.pieces(text) for i, text in enumerate(texts)]
         if len(self.known) > CACHED_PIECES:
             self.known.clear()
         new = set().union(*cut).difference(self.known)
         ended = [p for p in new if p[-1:] in _ENDINGS and p[-2:-1].isalnum()]     # the tokenizer always cuts before such an ending
         self._learn(list(new.difference(ended).union((p[:-1] for p in ended), _ENDINGS).difference(self.known)))
         self.known.update((p, self.known[p[:-1]] + self.known[p[-1]]) for p in ended)
-        return [b"".join(map(self.known.__getitem__, p)) + self.end for p in cut]
-
+        whole = {i: np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.kind).tobytes() for i in marked}
+        return [whole.get(i, b"") + b"".join(map(self.known.__getitem__, p)) + self.end for i, p in enumerate(cut)]
 
     def _learn(self, new: list[str]) -> None:
         """Encode pieces, many in one text: each starts with the text's only space or break, and so with a token of that kind."""
