@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.labels import labelled_sample
@@ -36,34 +36,34 @@ def fit_rules(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     return fit_trees(x[order], y[order], list(FEATURES.values()))
 
 
-def judge(docs: DataFrame, trees: Trees, least_score: float = LEAST_SCORE) -> DataFrame:
-    """Every row of ``docs`` with its statistics and verdict in a struct column ``rules``.
+def verdict(text: Column, trees: Trees, least_score: float = LEAST_SCORE) -> Column:
+    """A struct of each text's statistics, its ``score``, ``base_failed`` and ``kept``.
 
     ``base_failed``: under 20 words, or over 30% of the words in repeated 8-word
     windows.  ``kept``: false if that failed, else whether the trees' score reaches
-    ``least_score``.  A null text has no words and fails.  Other columns pass through.
+    ``least_score``.  A null text has no words and fails.  Only the texts are sent to
+    Python, a slice at a time; the other columns of a table stay where they are.
     """
     kinds = {**dict.fromkeys(COUNTS, pa.int64()), "score": pa.float64(), "base_failed": pa.bool_(), "kept": pa.bool_()}
     sql = {pa.int64(): "bigint", pa.float64(): "double", pa.bool_(): "boolean"}
-    names = [f"c{i}" for i in range(len(docs.columns))]
-    text = next(i for i, c in enumerate(docs.columns) if c == "text")
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, names[text]):
-            texts = piece.column(names[text])
-            found = document_counts(texts, split_words(texts))
+    def judge(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.struct(list(kinds.items())))]
+        for piece in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+            found = document_counts(piece.column("text"), split_words(piece.column("text")))
             n = found["n_words"]
             failed = (n < LEAST_WORDS) | (100 * found["n_repeat_words"] > MOST_REPEATED_PERCENT * n)
             points = trees.probability(features(found))
             found |= {"score": points, "base_failed": failed, "kept": ~failed & (points >= least_score)}
-            rules = pa.StructArray.from_arrays([pa.array(found[c], kind) for c, kind in kinds.items()], list(kinds))
-            yield pa.RecordBatch.from_arrays([*piece.columns, rules], [*names, "rules"])
+            parts.append(pa.StructArray.from_arrays([pa.array(found[c], kind) for c, kind in kinds.items()], list(kinds)))
+        return pa.concat_arrays(parts)
 
-    given = docs.toDF(*names)
-    fields = ", ".join(f"{c}: {sql[kind]}" for c, kind in kinds.items())
-    columns = ", ".join(f"{name} {kind}" for name, kind in given.dtypes)
-    judged = given.mapInArrow(score, f"{columns}, rules struct<{fields}>")
-    return judged.toDF(*docs.columns, "rules")
+    return F.arrow_udf(judge, "struct<" + ", ".join(f"{c}: {sql[kind]}" for c, kind in kinds.items()) + ">")(text)
+
+
+def keep_good(docs: DataFrame, trees: Trees, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, with their own columns only."""
+    return docs.where(verdict(F.col("text"), trees, least_score)["kept"])
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,4 +71,4 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = load(spark, folder, "documents").select("doc_id", "text")
     trees = fit_rules(docs, load(spark, folder, "labels"))
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")
-    return judge(docs, trees).select("doc_id", *(F.col(f"rules.{c}") for c in shown))
+    return docs.select("doc_id", verdict(F.col("text"), trees).alias("rules")).select("doc_id", *(F.col(f"rules.{c}") for c in shown))
