@@ -4,6 +4,11 @@ Each stage takes (session, documents so far, folder of the tables) and returns
 documents with the same columns; the last one returns where each document's ids
 are.  Between stages the documents are written as Parquet and read again, so a
 stage that loses executors repeats its own work only.
+
+Extra columns pass through, whatever their names.  Documents with a null, empty or very
+short text fail the quality rules.  Rows without an id take part like others; of rows
+that are the same in id and text, one is left after the second stage.  An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -11,7 +16,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, mixing, near_copies, rules, token_files
 from tessera.session import new_path
@@ -21,7 +25,7 @@ from tessera.tables import load
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     trees = rules.fit_rules(load(spark, folder, "documents"), load(spark, folder, "labels"))
-    return rules.judge(docs, trees).where(F.col("rules.kept")).select(*docs.columns)
+    return rules.keep_good(docs, trees)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
