@@ -45,7 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
 
 
-def linked_groups(entries: DataFrame, may_link: Column, choose: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(entries: DataFrame, may_link: Column, choose: Callable[[DataFrame], DataFrame], verify: Callable[[DataFrame], DataFrame],
+                  meetings: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, component) of all entities with a link, where links need a ``key`` in common.
 
     ``entries`` has ``key``, ``entity``, ``apart``, ``first`` and what else the
@@ -54,7 +55,8 @@ def linked_groups(entries: DataFrame, may_link: Column, choose: Callable[[DataFr
     one link per member.  Then all pairs ``a``, ``b`` from different groups count, where
     the entry of ``a`` is marked ``first`` and ``may_link`` holds; it sees the columns of
     both with ``_a`` and ``_b`` appended.  ``choose`` gets one row per shared key and
-    returns those (a, b) to compare.  ``verify`` keeps the true links.
+    returns those (a, b) to compare.  ``verify`` keeps the true links.  ``meetings``, if given,
+    makes the rows for ``choose`` itself, from the entries whose keys several groups have.
     """
     extra = [c for c in entries.columns if c not in ("key", "entity", "apart", "first")]
     links, linked = None, None
@@ -67,6 +69,9 @@ def linked_groups(entries: DataFrame, may_link: Column, choose: Callable[[DataFr
             pairs = met.groupBy(F.col("entity").alias("a")).agg(F.min("centre")["entity"].alias("b"))
         else:
             mixed = written(placed.join(lists.select("key"), "key"), "mixed")
+            if meetings:
+                found = written(verify(choose(meetings(mixed))), "links")
+                return connected_components(links.union(found))
             here = mixed.where("first").select("key", "component").distinct()
             meeting = here.join(mixed.select("key", F.col("component").alias("other")).distinct(), "key").where("component <> other")
             side = lambda rows, e, c: rows.select("key", F.col("component").alias(c), F.col("entity").alias(e), *(F.col(x).alias(f"{x}_{e}") for x in extra))

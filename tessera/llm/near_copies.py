@@ -12,6 +12,9 @@ is at least three quarters of the union.  The join never compares all pairs:
   pair must share as many prefix shingles as the smaller ``l`` of the two asks for.
 - Groups of thousands of near copies are first joined by one link per entity.  After
   that only pairs from different groups are candidates, and all of those are checked.
+- Each entity carries a sketch: for 256 classes of shingles, whether it has an odd number.
+  Where two sketches differ, the sets do too, so this counts differences from below.  A
+  pair with more of them than a link may have is dropped while the pairs are formed.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import packed
@@ -29,9 +32,11 @@ from tessera.llm.words import mix, slices, split_words
 from tessera.tables import load
 
 SHINGLE = 5
+SLICE = 1 << 20     # bytes of text that a worker handles at once
 PERCENT = 75
 NEVER = 1 << 30
 LONGEST = 8     # prefix shingles that a pair may be asked to share
+SKETCH = [f"s{i}" for i in range(4)]      # 64 bits each
 KINDS = {"entity": "int64", "n": "int32", "key": "uint64"}
 
 
@@ -58,7 +63,7 @@ def shingle_sets(docs: DataFrame, k: int = SHINGLE) -> DataFrame:
     """(doc_id, row, n_shingles, entity) of each document; ``entity`` is null without words."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, limit=SLICE):
             _, _, n, entity = _sets(piece.column("text"), k)
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), piece.column("row"), pa.array(n), pa.array(entity, mask=n == 0)], ["doc_id", "row", "n_shingles", "entity"])
 
@@ -82,15 +87,16 @@ def _prefixes(df: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndar
 
 
 def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """(entity, n, keys, prefix, levels, smaller, asked) of the entities that may have a link.
+    """(entity, n, keys, prefix, levels, smaller, asked, s0 to s3) of the entities that may have a link.
 
     ``keys`` are the shingles shared with other entities, ``prefix`` the rarest of
-    them, ``levels`` and ``smaller`` their place in prefixes, ``asked`` the matches a pair must have.
+    them, ``levels`` and ``smaller`` their place in prefixes, ``asked`` the matches a pair must
+    have, ``s0`` to ``s3`` the sketch of ``keys``.
     """
     parts = packed.partitions(docs.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, limit=SLICE):
             doc, keys, n, entity = _sets(piece.column("text"), k)
             first = np.zeros(len(n), bool)     # copies within the slice count once
             first[np.unique(entity, return_index=True)[1]] = True
@@ -122,7 +128,9 @@ def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> Dat
                 level, smaller, asked = _prefixes(df[a:b], int(n[a]), percent)
                 held = level <= asked
                 own = key[a:b].view(np.int64)
-                rows.append((int(entity[a]), int(n[a]), own, own[held], level[held], smaller[held], asked))
+                odd = np.bincount((mix(key[a:b]) >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+                sketch = np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+                rows.append((int(entity[a]), int(n[a]), own, own[held], level[held], smaller[held], asked, *sketch))
             if len(rows) == 500:
                 yield _batch(rows)
                 rows = []
@@ -130,12 +138,12 @@ def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> Dat
 
     texts = docs.select(F.col("text").cast("string").alias("text"))
     shared = packed.exchange(texts.mapInArrow(send, packed.schema(**KINDS)), share, packed.schema(**KINDS, df="int32"))
-    return packed.exchange(shared, gather, "entity long, n int, keys array<long>, prefix array<long>, levels array<int>, smaller array<int>, asked int")
+    return packed.exchange(shared, gather, "entity long, n int, keys array<long>, prefix array<long>, levels array<int>, smaller array<int>, asked int, " + ", ".join(f"{c} long" for c in SKETCH))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32())
-    names = ("entity", "n", "keys", "prefix", "levels", "smaller", "asked")
+    kinds = (pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32(), *[pa.int64()] * len(SKETCH))
+    names = ("entity", "n", "keys", "prefix", "levels", "smaller", "asked", *SKETCH)
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], list(names))
 
 
@@ -147,22 +155,53 @@ def _verified(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
     return joined.where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
 
 
+def _may_link(x: str, y: str, percent: int) -> tuple[Column, Column, Column]:
+    """Whether two entries of one shingle may belong to a link, and the smaller and the larger entity.
+
+    Their columns end in ``x`` and ``y``.
+    """
+    column = lambda name, side: F.col(f"{name}_{side}")
+    x_smaller = F.struct(column("n", x), column("entity", x)) < F.struct(column("n", y), column("entity", y))
+    smaller = lambda name: F.when(x_smaller, column(name, x)).otherwise(column(name, y))
+    larger = lambda name: F.when(x_smaller, column(name, y)).otherwise(column(name, x))
+    both = lambda name: column(name, x) + column(name, y)
+    asked = F.least(column("asked", x), column("asked", y))
+    # shingles that one entity alone has differ as well
+    differences = both("n") - both("m") + sum((F.bit_count(column(c, x).bitwiseXOR(column(c, y))) for c in SKETCH), F.lit(0))
+    allowed = ((100 * smaller("n") >= percent * larger("n")) & ((100 + percent) * differences <= (100 - percent) * both("n"))
+               & ((100 + percent) * F.least(column("m", x), column("m", y)) >= percent * both("n"))
+               & smaller("first") & (F.greatest(smaller("short"), larger("level")) <= asked))
+    return allowed, smaller("entity"), larger("entity")
+
+
+def _meetings(mixed: DataFrame, percent: int) -> DataFrame:
+    """(a, b, asked) for each shingle that two entities of different groups share in their prefixes.
+
+    Groups meet first.  Two groups of one entity each are compared right there.  Of
+    others the one with fewer entries is laid out before the larger one is looked up,
+    so two large groups are never multiplied by a third.
+    """
+    columns = [c for c in mixed.columns if c not in ("key", "component")]
+    groups = mixed.groupBy("key", "component").agg(F.count("*").alias("members"), *(F.min(c).alias(c) for c in columns))
+    side = lambda rows, end: rows.select("key", *(F.col(c).alias(f"{c}_{end}") for c in rows.columns if c != "key"))
+    allowed, a, b = _may_link("x", "y", percent)
+    small_first = F.struct("members_x", "component_x") < F.struct("members_y", "component_y")
+    near = side(groups, "x").join(side(groups, "y"), "key").where(small_first & ((F.col("members_y") > 1) | allowed))
+    near = near.select("key", "component_x", "component_y").join(side(mixed, "x"), ["key", "component_x"]).join(side(mixed, "y"), ["key", "component_y"])
+    return near.where(allowed).select(a.alias("a"), b.alias("b"), F.least("asked_x", "asked_y").alias("asked"))
+
+
 def entity_groups(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(node, component) of all entities that have a link."""
     held = written(candidates(docs, k, percent), "near_copies")
     prefix = F.explode(F.arrays_zip(F.col("prefix").alias("key"), F.col("levels").alias("level"), F.col("smaller").alias("short"))).alias("e")
-    entries = held.select("entity", "n", F.size("keys").alias("m"), "asked", prefix).select("entity", "n", "m", "asked", "e.*")
+    entries = held.select("entity", "n", F.size("keys").alias("m"), "asked", *SKETCH, prefix).select("entity", "n", "m", "asked", *SKETCH, "e.*")
     entries = entries.withColumns({"apart": F.col("n") - F.col("m"), "first": F.col("short") <= F.col("asked")})
 
-    least = F.least("asked_a", "asked_b")
-    needed = percent * (F.col("n_a") + F.col("n_b"))     # times 1 / (100 + percent): what the sets must have in common
-    may_link = ((F.struct("n_a", "a") < F.struct("n_b", "b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
-                & ((100 + percent) * F.least("m_a", "m_b") >= needed) & (F.greatest("short_a", "level_b") <= least))
-
     def enough(met: DataFrame) -> DataFrame:
-        return met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first(least).alias("asked")).where("shared >= asked").select("a", "b")
+        return met.groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("asked").alias("asked")).where("shared >= asked").select("a", "b")
 
-    return linked_groups(entries, may_link, enough, lambda pairs: _verified(pairs, held, percent))
+    return linked_groups(entries, F.lit(True), enough, lambda pairs: _verified(pairs, held, percent), lambda mixed: _meetings(mixed, percent))
 
 
 def near_copy_groups(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
