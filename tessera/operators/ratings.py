@@ -14,7 +14,9 @@ Spark evaluates once.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,15 +144,11 @@ def movies_above_genre_baseline(movies: DataFrame, ratings: DataFrame, genre: st
     relevant = base_ids.union(genre_ids).distinct()
     stats = _movie_stats(_ratings_of(ratings, relevant)).where(F.col("n_rated") > 0)
     base = stats.join(base_ids, "movieid", "left_semi")
+    genre_movies = movies.where(_contains_ci("genres", genre)).select("movieid", "title").distinct()
     if baseline == "weighted":
         summary = base.agg(F.sum("rating_sum").alias("b_num"), F.sum("n_rated").alias("b_den"))
     else:
-        exact = F.col("n_rows") == F.col("n_rated")
-        total = F.when(exact, F.col("rating_sum").cast("decimal(38,10)")).otherwise(
-            (F.col("rating_sum") * F.col("n_rows")).cast("decimal(38,10)")
-            / F.col("n_rated").cast("decimal(38,10)"))
-        summary = base.agg(F.sum(total).alias("b_num"), F.count(F.lit(1)).alias("b_den"))
-    genre_movies = movies.where(_contains_ci("genres", genre)).select("movieid", "title").distinct()
+        return _reaching_mean_of_totals(genre_movies, stats, base)
     base_line = summary.select(F.struct("b_num", "b_den")).scalar()
     b_num, b_den = base_line.getField("b_num"), base_line.getField("b_den")
     return (
@@ -158,3 +156,26 @@ def movies_above_genre_baseline(movies: DataFrame, ratings: DataFrame, genre: st
         .where((b_den > 0) & (F.col("rating_sum") * b_den >= b_num * F.col("n_rated")))
         .select("movieid", "title")
     )
+
+
+def _reaching_mean_of_totals(genre_movies: DataFrame, stats: DataFrame, base: DataFrame) -> DataFrame:
+    """Movies whose mean rating is at least the mean total of ``base``, compared as fractions.
+
+    A total is a whole sum unless the movie has NULL ratings; then it is a fraction
+    over its number of ratings.  Those are summed up per number of ratings, which leaves
+    one row for each to add up exactly.  The mean then gives the least sum of ratings that
+    a movie with so many ratings needs.
+    """
+    broken = F.col("n_rows") != F.col("n_rated")
+    sums = base.groupBy(F.when(broken, F.col("n_rated")).otherwise(1).alias("over")).agg(
+        F.sum(F.when(broken, F.col("rating_sum") * F.col("n_rows")).otherwise(F.col("rating_sum"))).alias("total"),
+        F.count(F.lit(1)).alias("movies")).collect()
+    movies = sum(row["movies"] for row in sums)
+    if not movies:
+        return genre_movies.limit(0)
+    mean = sum(Fraction(row["total"]) / row["over"] for row in sums) / movies
+    rated = genre_movies.join(stats, "movieid")
+    counts = [row["n_rated"] for row in rated.select("n_rated").distinct().collect()]
+    least = [(n, Decimal(f"{math.ceil(mean * n * 10**10)}e-10")) for n in counts]
+    needed = genre_movies.sparkSession.createDataFrame(least, "n_rated bigint, least decimal(38,10)")
+    return rated.join(needed, "n_rated").where(F.col("rating_sum").cast("decimal(38,10)") >= F.col("least")).select("movieid", "title")

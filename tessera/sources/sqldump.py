@@ -72,6 +72,14 @@ def parse_insert_lines(lines: DataFrame, table: str, schema: StructType) -> tupl
     return rows, rejects.union(bound.where(misfit).select("value", F.lit("bad_value")))
 
 
-def import_sql_inserts(spark: SparkSession, path: str, table: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """Read a dump file (or folder) and parse the INSERT lines of ``table``."""
-    return parse_insert_lines(spark.read.text(path), table, schema)
+def import_sql_inserts(spark: SparkSession, path: str, table: str, schema: StructType,
+                       rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read a dump file (or folder) and parse the INSERT lines of ``table``.
+
+    With ``rejects_path`` the lines that were not loaded are written there, with the reason.
+    """
+    rows, rejects = parse_insert_lines(spark.read.text(path), table, schema)
+    if rejects_path:
+        rejects.write.mode("errorifexists").parquet(rejects_path)
+        rejects = spark.read.parquet(rejects_path)
+    return rows, rejects

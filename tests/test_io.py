@@ -12,7 +12,7 @@ from tessera.session import local_path
 from tessera.sources.corpus import read_corpus
 from tessera.sources.delimited import export_csv_lines, import_csv, write_csv
 from tessera.sources.jsonio import json_lines
-from tessera.sources.sqldump import export_sql_inserts, parse_insert_lines
+from tessera.sources.sqldump import export_sql_inserts, import_sql_inserts, parse_insert_lines
 from tessera.streaming.replay import replay_messages
 
 STUDENTS = "id string, name string, dept_name string, tot_cred decimal(3,0)"
@@ -75,6 +75,14 @@ def test_read_corpus_whole_files(spark, scratch):
     assert dict(bag(read_corpus(spark, root).collect())) == files
 
 
+def test_rejected_dump_lines_are_written(spark, scratch):
+    lines = ["INSERT INTO courses (course_id) values ('C-1');", "-- note", "INSERT INTO courses (credits) values ('many');"]
+    spark.createDataFrame([(v,) for v in lines], "value string").write.text(f"{scratch}/dump")
+    rows, _ = import_sql_inserts(spark, f"{scratch}/dump", "courses", UNIVERSITY["courses"].schema, f"{scratch}/rejects")
+    assert [r.course_id for r in rows.collect()] == ["C-1"]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/rejects").collect()) == [(lines[1], "not_an_insert"), (lines[2], "bad_value")]
+
+
 def test_replay_keeps_fields_and_empty_lines(spark, scratch):
     root = local_path(scratch)
     os.makedirs(root, exist_ok=True)

@@ -81,3 +81,12 @@ def test_mean_of_totals_baseline_grows_with_raters(movies_tables):
     rows = bag(R.movies_above_genre_baseline(movies, ratings, "drama", "drama").collect())
     # drama totals: 1 -> 7.0, 2 -> 5.0, 6 -> 4.5, 8 -> 1.3: baseline 4.45; means 3.5, 5.0, 4.5, 0.65
     assert rows == bag([(2, "Heat (1995)"), (6, "Pulp")])
+
+
+def test_a_mean_equal_to_a_fractional_baseline_qualifies(spark):
+    movies = spark.createDataFrame([(1, "Base", "comedy"), (2, "Equal", "children"), (3, "Below", "children")], "movieid int, title string, genres string")
+    # the baseline movie: mean 1/3 times five rating rows is 5/3
+    rated = [(1, D("1.0")), (1, D("0.0")), (1, D("0.0")), (1, None), (1, None), (2, D("2.0")), (2, D("2.0")), (2, D("1.0")), (3, D("1.6")), (3, D("1.7")), (3, D("1.6"))]
+    ratings = spark.createDataFrame([("u", m, r) for m, r in rated], "userid string, movieid int, rating decimal(2,1)")
+    assert bag(R.movies_above_genre_baseline(movies, ratings).collect()) == [(2, "Equal")]
+    assert R.movies_above_genre_baseline(movies, ratings.limit(0)).count() == 0
