@@ -2,7 +2,7 @@
 
     python -m tessera next-words --n 3 --k 2 --input DIR --output DIR
     python -m tessera feed q1 --source DIR_OR_kafka://HOST:PORT --output DIR [--kafka-sink HOST:PORT]
-    python -m tessera replay --csv FILE --sink DIR_OR_kafka://HOST:PORT
+    python -m tessera replay --csv FILE --sink DIR_OR_kafka://HOST:PORT [--query q1 --output DIR]
 
 Spark settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or the environment as usual.
@@ -49,6 +49,11 @@ def main(argv: list[str] | None = None) -> None:
     replay.add_argument("--csv", required=True)
     replay.add_argument("--sink", required=True)
     replay.add_argument("--topic", default="input")
+    replay.add_argument("--query", choices=["q1", "q2", "q3", "q4"], help="run this feed query on what arrives")
+    replay.add_argument("--starting-offsets", default="latest")
+    replay.add_argument("--output", help="folder for the query's results and checkpoint")
+    replay.add_argument("--kafka-sink", help="publish the query's results there, HOST:PORT")
+    replay.add_argument("--output-topic", default="output")
 
     args = parser.parse_args(argv)
     spark = _session()
@@ -62,6 +67,11 @@ def main(argv: list[str] | None = None) -> None:
         run_feed_query(spark, args.query, args.source, output_root=args.output, checkpoint=args.checkpoint,
                        kafka_sink=args.kafka_sink, topic=args.topic, available_now=not args.continuous,
                        timeout=args.timeout, state_store=args.state_store)
+    elif args.query:
+        from tessera.streaming.jobs import replay_into_query
+
+        replay_into_query(spark, args.csv, args.query, args.sink, args.output, args.topic, args.output_topic,
+                          args.starting_offsets, args.kafka_sink)
     else:
         from tessera.streaming.replay import replay_csv
 
