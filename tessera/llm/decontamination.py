@@ -85,8 +85,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAST_CONTAINED
     near.write.parquet(f"{path}/near")
 
     # only documents that met an item are compared, and their shingles computed again
-    pairs = spark.read.parquet(f"{path}/near").distinct().join(sketched.drop("sketch"), "item")
-    own = with_shingles(docs.join(pairs.select("row").distinct(), "row", "left_semi").dropDuplicates(["row"])).drop("text").withColumnRenamed("shingles", "own")
+    met = spark.read.parquet(f"{path}/near")
+    pairs = met.distinct().join(sketched.drop("sketch"), "item")
+    own = with_shingles(docs.join(met.select("row"), "row", "left_semi").dropDuplicates(["row"])).drop("text").withColumnRenamed("shingles", "own")
     shared = F.when(F.col("n_words") < SHINGLE, 1).otherwise(F.size(F.array_intersect("shingles", "own")))
     return (pairs.join(own, "row").select("doc_id", "row", "item_id", shared.alias("n_shared"), (shared / F.size("shingles")).alias("containment"))
             .where(F.col("containment") >= least))
