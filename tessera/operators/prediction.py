@@ -2,22 +2,27 @@
 
 ``complete_unfinished`` continues the last, unfinished sentence of each file with the
 likeliest words.  ``accuracy_by_topic`` tells how well the model predicts a topic that
-it has not learned from.  Both count the pairs of ``tessera.operators.text`` with
+it has not learned from.  ``guess_topics`` finds the topic whose model fits a file best.
+All count the pairs of ``tessera.operators.text`` with
 contexts of up to two tokens; of words that follow a context equally often, the first
 in ascending order is preferred.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.ranks import free_ranks
+from tessera.functions.ranks import free_ranks, number_rows
 from tessera.operators import text as T
 from tessera.session import new_path
 
 CONTEXT = 2          # tokens in a context, at most
 DOUBLINGS = 3        # links are joined into jumps of up to 2**3 words
+EQUAL_FIT = 1e-9     # fits that differ by no more count as equal
 
 
 def unfinished_sentences(docs: DataFrame, id_col: str = "path") -> DataFrame:
@@ -138,3 +143,42 @@ def accuracy_by_topic(docs: DataFrame, n: int = 3) -> DataFrame:
     return judged.groupBy("topic").agg(
         F.sum("own").alias("words"), count(F.col("most") > 0).alias("known"),
         count((F.col("place") <= n) & (F.col("others") > 0)).alias("hits")).withColumn("accuracy", F.col("hits") / F.col("words"))
+
+
+def guess_topics(docs: DataFrame) -> DataFrame:
+    """(path, topic, guess, fit): the topic whose next-word model, learned from all other files, fits each file best.
+
+    ``docs`` has ``path``, ``topic`` and ``text``.  The fit is the mean log probability of the file's
+    words; every count is raised by one, so unseen words have a probability too.  Of equal
+    fits the first topic in ascending order wins.  Files without words give no row.
+
+    With V distinct words, a word has probability 1 / V wherever its context is unknown.  So
+    a file's fit is -ln V plus corrections for the contexts and pairs that the topic has as
+    well, which joins find; a file's own counts are subtracted from its topic's.
+    A topic that shares no context with the file fits by -ln V, and only the first such topic can win.
+    """
+    spark, root = docs.sparkSession, new_path(docs.sparkSession, "topic_fits")
+    sentences = T.tokenize_sentences(docs.select(F.struct("path", "topic").alias("file"), "text"), "file")
+    pairs = T.context_pairs(sentences, CONTEXT, keep=("file",))
+    pairs.groupBy("file.path", "file.topic", "context", "word").agg(F.count(F.lit(1)).alias("own")).write.parquet(f"{root}/own")
+    own = spark.read.parquet(f"{root}/own")
+    vocabulary = own.select("word").distinct().count()
+    topics = number_rows(docs.select(F.col("topic").alias("guess")).distinct(), F.asc("guess"), name="place")
+
+    def shared(keys: list[str], correction: Callable[[Column], Column]) -> DataFrame:
+        """Corrections from what a file and a topic have in common, ``n`` times in the topic's other files."""
+        mine = own.groupBy("path", "topic", *keys).agg(F.sum("own").alias("own"))
+        theirs = own.groupBy(F.col("topic").alias("guess"), *keys).agg(F.sum("own").alias("total"))
+        n = F.col("total") - F.when(F.col("guess") == F.col("topic"), F.col("own")).otherwise(0)
+        return mine.join(theirs, keys).groupBy("path", "guess").agg(F.sum(F.col("own") * correction(n)).alias("part"))
+
+    parts = shared(["context", "word"], lambda n: F.log(n + 1)).unionByName(shared(["context"], lambda n: -F.log(n / vocabulary + 1)))
+    words = own.groupBy("path", "topic").agg(F.sum("own").alias("words"))
+    unknown = F.lit(-math.log(max(vocabulary, 1)))
+    parts.groupBy("path", "guess").agg(F.sum("part").alias("part")).join(words, "path").join(topics, "guess").select(
+        "path", "topic", "guess", "place", (F.col("part") / F.col("words") + unknown).alias("fit")).write.parquet(f"{root}/fits")
+    fits = spark.read.parquet(f"{root}/fits")
+    others = free_ranks(fits, ["path", "topic"], 1, "place").join(topics, "place").select("path", "topic", "guess", unknown.alias("fit"))
+    judged = fits.drop("place").unionByName(others).withColumn("best", F.max("fit").over(Window.partitionBy("path")))
+    return judged.where(F.col("fit") >= F.col("best") - EQUAL_FIT).groupBy("path", "topic").agg(
+        F.min(F.struct("guess", "fit")).alias("first")).select("path", "topic", "first.guess", "first.fit")

@@ -19,6 +19,7 @@ from tessera.session import new_path
 LOWEST, HIGHEST = 1, 10
 SHRINKAGE = 10       # an offset from this many ratings counts half
 RECOMMENDED = 10
+LIKED = 5            # a rating above this means that the user likes the movie
 
 
 def current_ratings(feed: DataFrame, least: int | None = None, most: int | None = None) -> DataFrame:
@@ -79,3 +80,27 @@ def recommend(feed: DataFrame, k: int = RECOMMENDED) -> tuple[DataFrame, DataFra
     recommended = found.groupBy("user").agg(place.alias("found")).select("user", F.posexplode("found").alias("place", "m")).select(
         "user", (F.col("place") + 1).alias("rank"), "m.movieid", "m.prediction")
     return tested, recommended
+
+
+def movies_liked_together(feed: DataFrame, percent: int = 1) -> DataFrame:
+    """Pairs of movies that at least ``percent`` of all users with a liked movie like both.
+
+    (movieid, other_movieid, both, likes, other_likes, lift); ``lift`` says how many times
+    more often users like both than if the two had nothing to do with each other.
+
+    Movies that too few users like are in no pair and go first.  At most ``100 / percent``
+    times as many are left as a user likes on average, so what one user can add stays
+    small whatever they rated and however many users there are.  Pairs are summed up in each task.
+    """
+    spark, path = feed.sparkSession, new_path(feed.sparkSession, "likes")
+    current_ratings(feed, LOWEST, HIGHEST).where(F.col("rating") > LIKED).select("user", "movieid").write.parquet(path)
+    likes = spark.read.parquet(path)
+    users = likes.select("user").distinct().count()
+    enough = lambda n: 100 * F.col(n) >= percent * users
+    movies = likes.groupBy("movieid").agg(F.count(F.lit(1)).alias("likes")).where(enough("likes"))
+    common = likes.join(movies, "movieid").select("user", "movieid", "likes")
+    other = common.select("user", F.col("movieid").alias("other_movieid"), F.col("likes").alias("other_likes"))
+    pairs = common.join(other, "user").where("movieid < other_movieid").groupBy("movieid", "other_movieid").agg(
+        F.count(F.lit(1)).alias("both"), F.first("likes").alias("likes"), F.first("other_likes").alias("other_likes"))
+    lift = F.col("both").cast("double") * users / (F.col("likes").cast("double") * F.col("other_likes"))
+    return pairs.where(enough("both")).withColumn("lift", lift)

@@ -45,6 +45,31 @@ def student_timetables(enrolments: DataFrame, sections: DataFrame, slots: DataFr
         "id", "course_id", "sec_id", "day", *(F.col(c).cast("int") for c in TIMES), "building", "room_number", "clashes")
 
 
+def double_bookings(sections: DataFrame, teaching: DataFrame, slots: DataFrame) -> DataFrame:
+    """Pairs of sections of one term that need the same room or instructor at the same time.
+
+    One row per pair and shared ``resource`` (``kind`` 'room' or 'instructor').  A section
+    only meets those of its room or instructor whose slot overlaps its own, so the join
+    makes the pairs it returns and no others.  Sections without a room, an
+    instructor or a known slot have no part in the matter; repeated rows count once.
+    """
+    held = sections.select(*SECTION_KEY, "building", "room_number", "time_slot_id").distinct()
+    key = [F.col(c) for c in SECTION_KEY]
+    rooms = held.where("building is not null and room_number is not null").select(
+        F.lit("room").alias("kind"), F.col("building").alias("owner"), F.col("room_number").alias("part"), *key, "time_slot_id")
+    taught = teaching.where("id is not null").select("id", *SECTION_KEY).distinct().join(
+        held.select(*SECTION_KEY, "time_slot_id").distinct(), SECTION_KEY)
+    instructors = taught.select(F.lit("instructor").alias("kind"), F.col("id").alias("owner"), F.lit("").alias("part"), *key, "time_slot_id")
+    booked = rooms.unionByName(instructors)
+    other = booked.select("kind", "owner", "part", "year", "semester", F.col("course_id").alias("other_course_id"),
+                          F.col("sec_id").alias("other_sec_id"), F.col("time_slot_id").alias("other_slot"))
+    overlaps = overlapping_slots(slots).select("time_slot_id", "other_slot").distinct()
+    pairs = booked.join(overlaps, "time_slot_id").join(other, ["kind", "owner", "part", "year", "semester", "other_slot"])
+    return pairs.where(F.struct("course_id", "sec_id") < F.struct(F.col("other_course_id").alias("course_id"), F.col("other_sec_id").alias("sec_id"))).select(
+        "kind", F.when(F.col("kind") == "room", F.concat_ws(" ", "owner", "part")).otherwise(F.col("owner")).alias("resource"),
+        "year", "semester", "course_id", "sec_id", "other_course_id", "other_sec_id").distinct()
+
+
 def course_pages(details: DataFrame, slots: DataFrame) -> DataFrame:
     """Course pages (as ``course_details`` gives them) with ``meetings`` in each section: its days and hours."""
     per_slot = slots.groupBy("time_slot_id").agg(F.sort_array(F.collect_list(F.struct("day", *TIMES))).alias("meetings"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera import tables
 from tessera.operators import enrolment as E
-from tessera.operators import progress, timetable
+from tessera.operators import grades, planning, progress, timetable
 from tessera.sources.versions import write_version
 
 # Enrolment versions are laid out by term, so jobs about one term read only its files.
@@ -137,6 +137,33 @@ def student_timetables(spark: SparkSession, folder: str, term: DataFrame, slots:
     return timetable.student_timetables(_t(spark, folder, "enrolments"), _t(spark, folder, "course_sections"), slots, term)
 
 
+def double_bookings(spark: SparkSession, folder: str, slots: DataFrame) -> DataFrame:
+    """Rooms and instructors that are booked for two classes at the same time, in every term."""
+    return timetable.double_bookings(_t(spark, folder, "course_sections"), _t(spark, folder, "teaching"), slots)
+
+
+def exam_timetable(spark: SparkSession, folder: str, term: DataFrame) -> DataFrame:
+    """An exam slot for each course of the term, so that no student has two exams at once."""
+    return planning.exam_timetable(_t(spark, folder, "enrolments"), term)
+
+
+def plan_student_schedules(spark: SparkSession, folder: str, term: DataFrame) -> DataFrame:
+    """For each student, sections for as many of the courses asked for as fit together."""
+    asked = _t(spark, folder, "web_requests").where(F.col("route").isin("canreg", "doreg")).select(F.col("user_id").alias("id"), "course_id")
+    return planning.plan_student_schedules(asked, _t(spark, folder, "course_sections"), _t(spark, folder, "enrolments"),
+                                           _t(spark, folder, "prerequisites"), term)
+
+
+def student_grade_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each student's average per term and so far, and its rank in the department."""
+    return grades.student_grade_reports(_t(spark, folder, "enrolments"), _t(spark, folder, "students"), _t(spark, folder, "courses"))
+
+
+def fair_course_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """How strictly courses are graded, after allowing for how strong their students are elsewhere."""
+    return grades.fair_course_grades(_t(spark, folder, "enrolments"))
+
+
 # Cross-check SQL over views named like the tables; the current term is given as a CTE ``term``.
 TERM_CALENDAR_SQL = """
 WITH t AS (SELECT DISTINCT year, semester FROM course_sections)
@@ -364,3 +391,21 @@ asked AS (
 SELECT id, course_id, required_id, min(distance) AS distance FROM steps WHERE distance > 0
 GROUP BY id, course_id, required_id
 """
+
+STUDENT_GRADE_REPORTS_SQL = """
+WITH points AS (
+  SELECT * FROM (VALUES ('A', 40), ('A-', 37), ('B+', 33), ('B', 30), ('B-', 27), ('C+', 23), ('C', 20), ('C-', 17), ('D', 10), ('F', 0)) p(grade, points)
+), seasons AS (SELECT * FROM (VALUES ('Spring', 1), ('Summer', 2), ('Fall', 3), ('Winter', 4)) s(semester, season)),
+rows AS (SELECT DISTINCT id, course_id, sec_id, semester, year, grade FROM enrolments),
+terms AS (
+  SELECT r.id, s.dept_name, r.year, r.semester, season, sum(c.credits) AS credits, sum(points * c.credits) AS points
+  FROM rows r JOIN points USING (grade) JOIN seasons USING (semester) JOIN students s ON s.id = r.id
+  JOIN courses c ON c.course_id = r.course_id AND c.credits > 0 GROUP BY ALL
+), running AS (
+  SELECT *, sum(points) OVER w / (10.0 * sum(credits) OVER w)::DOUBLE AS running_average FROM terms
+  WINDOW w AS (PARTITION BY id ORDER BY year, season)
+)
+SELECT id, year, semester, CAST(credits AS BIGINT) AS credits, points / (10.0 * credits)::DOUBLE AS term_average, running_average,
+  rank() OVER (PARTITION BY year, semester, dept_name ORDER BY running_average DESC) AS dept_rank
+FROM running
+"""

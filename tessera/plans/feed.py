@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera import tables
 from tessera.operators import feed as FD
-from tessera.operators.recommendation import recommend
+from tessera.operators import recommendation as R
 from tessera.sources.versions import write_version
 from tessera.session import new_path
 from tessera.streaming import jobs
+from tessera.streaming.archive import archive_ratings
 from tessera.streaming.ratings_table import update_ratings_table
 
 FEED = "rating_feed"
@@ -100,11 +101,21 @@ def current_ratings_job(spark: SparkSession, folder: str, table: str | None = No
 
 def movie_recommendations_job(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """Write ten recommended movies for every user; return how each user's last rating was predicted."""
-    tested, recommended = recommend(tables.load(spark, folder, FEED))
+    tested, recommended = R.recommend(tables.load(spark, folder, FEED))
     write_version(recommended, "recommendations", output_root)
     return tested
 
 
+def movies_liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of movies that at least 1% of the users like both."""
+    return R.movies_liked_together(tables.load(spark, folder, FEED))
+
+
+def rating_archive_job(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Add the feed's new ratings to the archive, leaving out messages that were sent again, and return it."""
+    return archive_ratings(spark, _feed_source(folder), archive or new_path(spark, "rating_archive")).drop("month")
+
+
 # Cross-check SQL over a view rating_feed (DuckDB), for the batch forms of the aggregates.
 _PARSED_SQL = r"""
 WITH parts AS (SELECT string_split(value, ',') AS f FROM rating_feed),
@@ -164,6 +175,32 @@ SELECT "user", movieid, rating, rated_on FROM rated WHERE rating IS NOT NULL AND
 QUALIFY row_number() OVER (PARTITION BY "user", movieid ORDER BY rated_on DESC, msg_offset DESC) = 1
 """
 
+MOVIES_LIKED_TOGETHER_SQL = f"""
+WITH likes AS (
+  SELECT "user", movieid FROM (
+    {CURRENT_RATINGS_SQL.replace("WHERE rating IS NOT NULL", "WHERE rating BETWEEN 1 AND 10")}
+  ) WHERE rating > 5
+), n AS (SELECT count(DISTINCT "user") AS users FROM likes), per_movie AS (SELECT movieid, count(*) AS likes FROM likes GROUP BY movieid),
+pairs AS (
+  SELECT a.movieid, b.movieid AS other_movieid, count(*) AS both_like
+  FROM likes a JOIN likes b ON a."user" = b."user" AND a.movieid < b.movieid GROUP BY ALL
+)
+SELECT p.movieid, p.other_movieid, both_like AS both, a.likes, b.likes AS other_likes,
+  both_like * users / (a.likes * b.likes) AS lift
+FROM pairs p JOIN per_movie a ON a.movieid = p.movieid JOIN per_movie b ON b.movieid = p.other_movieid, n
+WHERE 100 * both_like >= users
+"""
+
+RATING_ARCHIVE_SQL = r"""
+WITH marked AS (
+  SELECT *, abs(date_diff('microsecond', lag(ingest_ts) OVER (PARTITION BY topic_partition, value ORDER BY msg_offset), ingest_ts)) AS away
+  FROM rating_feed
+), parts AS (SELECT msg_offset, string_split(value, ',') AS f FROM marked WHERE away IS NULL OR away > 600000000)
+SELECT msg_offset, f[1] AS "user", f[2] AS movieid, CAST(trunc(CAST(trim(f[3]) AS DECIMAL(38,7))) AS INTEGER) AS rating,
+  CAST(try_strptime(f[4], '%-d %B %Y') AS DATE) AS rated_on
+FROM parts WHERE regexp_full_match(trim(f[3]), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') AND try_strptime(f[4], '%-d %B %Y') IS NOT NULL
+"""
+
 READ_RATING_STREAM_SQL = "SELECT value FROM rating_feed"
 
 LATE_MESSAGES_SQL = r"""

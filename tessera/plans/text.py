@@ -58,6 +58,12 @@ def next_word_accuracy_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     return P.accuracy_by_topic(docs.select(P.topic_of(docs["path"]).alias("topic"), "text"))
 
 
+def guess_file_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic whose next-word model, learned from all other files, fits each file best."""
+    docs = _corpus(spark, folder)
+    return P.guess_topics(docs.select("path", P.topic_of(docs["path"]).alias("topic"), "text"))
+
+
 def corpus_next_word_job(spark: SparkSession, input_path: str, output_path: str,
                          n: int = 3, k: int = 2, glob: str | None = None) -> DataFrame:
     """Whole job: read every file under ``input_path``, build the model, write lines.
@@ -180,3 +186,27 @@ COMPLETE_UNFINISHED_SENTENCES_SQL = _PAIRS_SQL + r"""
 SELECT path, array_to_string(given, ' ') AS fragment, array_to_string(tokens[len(given) + 1:], ' ') AS completion, ended
 FROM walk WHERE ended IS NOT NULL
 """
+
+GUESS_FILE_TOPICS_SQL = _SENTENCES_SQL + r"""
+, positions AS (SELECT path, tokens, unnest(generate_series(2, len(tokens))) AS i FROM sentences WHERE len(tokens) > 1),
+own AS (
+  SELECT path, regexp_extract(path, '([^/]*)/[^/]*$', 1) AS topic,
+    array_to_string(tokens[greatest(1, i - 2):i - 1], ', ') AS context, tokens[i] AS word, count(*) AS n
+  FROM positions GROUP BY ALL
+), size AS (SELECT count(DISTINCT word) AS v FROM own),
+topics AS (SELECT DISTINCT regexp_extract(path, '([^/]*)/[^/]*$', 1) AS guess FROM corpus_files),
+pairs AS (SELECT topic, context, word, sum(n) AS n FROM own GROUP BY ALL),
+contexts AS (SELECT topic, context, sum(n) AS n FROM own GROUP BY ALL),
+own_contexts AS (SELECT path, context, sum(n) AS n FROM own GROUP BY ALL),
+fits AS (
+  SELECT o.path, o.topic, t.guess, sum(o.n * ln(
+    (coalesce(p.n, 0) - CASE WHEN t.guess = o.topic THEN o.n ELSE 0 END + 1)
+    / (coalesce(c.n, 0) - CASE WHEN t.guess = o.topic THEN oc.n ELSE 0 END + v))) / sum(o.n) AS fit
+  FROM own o JOIN own_contexts oc ON oc.path = o.path AND oc.context = o.context CROSS JOIN topics t CROSS JOIN size
+  LEFT JOIN pairs p ON p.topic = t.guess AND p.context = o.context AND p.word = o.word
+  LEFT JOIN contexts c ON c.topic = t.guess AND c.context = o.context
+  GROUP BY o.path, o.topic, t.guess
+), best AS (SELECT *, max(fit) OVER (PARTITION BY path) AS best FROM fits)
+SELECT path, topic, guess, fit FROM best WHERE fit >= best - 1e-9
+QUALIFY row_number() OVER (PARTITION BY path ORDER BY guess) = 1
+"""

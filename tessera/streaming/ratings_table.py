@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.recommendation import current_ratings, latest_ratings
-from tessera.streaming.sinks import batch_folder, batch_ids, write_batch
+from tessera.streaming.sinks import read_changes, write_batch
 from tessera.streaming.sources import read_rating_stream
 
 SCHEMA = "user string, movieid string, rating int, rated_on date, msg_offset bigint"
@@ -26,13 +26,7 @@ MERGE_EVERY = 20      # triggers between two merges
 
 def read_ratings_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
     """The current ratings after the last trigger, or after the one before batch ``before``."""
-    known = lambda kind: [i for i in batch_ids(spark, f"{table}/{kind}") if before is None or i < before]
-    base = max(known("base"), default=-1)
-    folders = [batch_folder(f"{table}/changes", i) for i in known("changes") if i > base]
-    folders += [batch_folder(f"{table}/base", base)] * (base >= 0)
-    if not folders:
-        return spark.createDataFrame([], SCHEMA)
-    rows = spark.read.schema(SCHEMA).parquet(*folders)
+    rows = read_changes(spark, table, SCHEMA, before)
     return latest_ratings(rows.select("user", "movieid", F.struct("rated_on", "msg_offset", "rating").alias("latest")))
 
 

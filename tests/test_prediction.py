@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
 
 from helpers import bag
-from tessera.operators.prediction import accuracy_by_topic, complete_unfinished
+from tessera.operators.prediction import accuracy_by_topic, complete_unfinished, guess_topics
 
 
 def _sentences(text):
@@ -74,3 +75,24 @@ def test_leaving_a_topic_out_equals_training_without_it(spark):
         want.append((topic, words, sum(n for c, _, n in pairs if c in others), hits, hits / words))
     got = accuracy_by_topic(spark.createDataFrame(docs + [("silent", ""), ("silent", "one")], "topic string, text string"))
     assert bag(got.collect()) == bag(want)
+
+
+def test_guessed_topics_equal_training_each_model(spark):
+    rng = random.Random(10)
+    words = {"sea": ["a", "b", "ship", "d."], "land": ["a", "b", "field", "e."], "": ["x", "y."]}
+    files = {f"{topic}/{i}" if topic else f"{i}": (topic, " ".join(rng.choices(own, k=30))) for topic, own in words.items() for i in range(4)}
+    files |= {"sea/copy": files["sea/0"], "land/astray": ("land", files["sea/1"][1]), "own/alone": ("own", "only here. only here."), "z/alien": ("z", "q r. q r."),
+              "sea/silent": ("sea", "one"), "b/empty": ("b", "")}
+    size = len({w for words in _counts(t for _, t in files.values()).values() for w in words})
+    want = {}
+    for path, (topic, text) in files.items():
+        pairs = [(c, w, n) for c, own in _counts([text]).items() for w, n in own.items()]
+        fits = {}
+        for guess in {t for t, _ in files.values()}:
+            model = _counts(t for p, (k, t) in files.items() if k == guess and p != path)
+            fits[guess] = sum(n * math.log((model[c][w] + 1) / (sum(model[c].values()) + size)) for c, w, n in pairs) / max(sum(n for *_, n in pairs), 1)
+        if pairs:
+            guess = min(g for g, fit in fits.items() if fit >= max(fits.values()) - 1e-9)
+            want[path] = topic, guess, round(fits[guess], 9)
+    got = guess_topics(spark.createDataFrame([(p, *f) for p, f in files.items()], "path string, topic string, text string"))
+    assert {r.path: (r.topic, r.guess, round(r.fit, 9)) for r in got.collect()} == want

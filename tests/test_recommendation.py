@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import bag
 from tessera.functions.ranks import free_ranks, number_rows
-from tessera.operators.recommendation import recommend
+from tessera.operators.recommendation import movies_liked_together, recommend
 from tessera.streaming.ratings_table import read_ratings_table, update_ratings_table
 from tessera.streaming.sources import FEED_SCHEMA
 
@@ -96,3 +96,16 @@ def test_ratings_table_is_the_same_for_any_batches(spark, scratch, merge_every):
         want = [(u, m, r, o) for (u, m), (_, o, r) in _current(values[:at]).items()]
         got = read_ratings_table(spark, table).select("user", "movieid", "rating", "msg_offset")
         assert bag(got.collect()) == bag(want)
+
+
+def test_movies_liked_together_equal_counting_all_pairs(spark):
+    values = _messages(1500, 9, users=60, movies=12) + [f"all,m{i},9,{i + 1} May 2022" for i in range(12)] + ["rare,m99,9,1 May 2022"]
+    current = _current([v if 1 <= _rating(v) <= 10 else "" for v in values])
+    likes = {}
+    for (user, movie), (_, _, rating) in current.items():
+        if rating > 5:
+            likes.setdefault(movie, set()).add(user)
+    users = len(set().union(*likes.values()))
+    want = [(a, b, n, len(likes[a]), len(likes[b]), n * users / (len(likes[a]) * len(likes[b])))
+            for a in likes for b in likes if a < b and 100 * (n := len(likes[a] & likes[b])) >= 20 * users]
+    assert want and bag(movies_liked_together(_feed(spark, values), percent=20).collect()) == bag(want)
