@@ -192,7 +192,8 @@ def student_transcripts(students: DataFrame, enrolments: DataFrame, courses: Dat
         "course_id", "sec_id", "semester", "year", "grade", "title", "dept_name", "credits").alias("e")
     entries = enrolments.select("id", *SECTION_KEY, "grade").join(
         courses.select("course_id", "title", "dept_name", "credits"), "course_id")
-    per_term = entries.groupBy("id", "year", "semester").agg(
+    # dealt by student once, which serves the groups by term, those by student and the join
+    per_term = entries.repartition("id").groupBy("id", "year", "semester").agg(
         F.sort_array(F.collect_list(entry)).alias("items"))
     per_student = per_term.groupBy("id").agg(
         F.map_from_entries(F.collect_list(F.struct(term_key(F.col("year"), F.col("semester")), F.col("items"))))
@@ -366,8 +367,7 @@ def registration_eligibility(requests: DataFrame, sections: DataFrame, enrolment
 
 
 def apply_registrations(requests: DataFrame, students: DataFrame, sections: DataFrame,
-                        enrolments: DataFrame, prerequisites: DataFrame, term: DataFrame | Term | tuple,
-                        checkpoint_every: int = 4) -> tuple[DataFrame, DataFrame]:
+                        enrolments: DataFrame, prerequisites: DataFrame, term: DataFrame | Term | tuple) -> tuple[DataFrame, DataFrame]:
     """Apply registration requests one after another per student.
 
     ``requests(request_id, requested_at, id, course_id, sec_id)``; each
@@ -378,65 +378,40 @@ def apply_registrations(requests: DataFrame, students: DataFrame, sections: Data
 
     Method: the rules that do not depend on earlier requests are checked once
     for all requests.  An earlier accepted request can only block a later one
-    by holding the same course or the same slot, and a section has exactly
-    one slot, so a student's accepted requests hold distinct slots.  Each
-    round accepts every student's earliest pending request and rejects that
-    student's later pending requests sharing its course or slot.  The number
-    of rounds is therefore bounded by the number of distinct slots per
-    student, not by the data size.  Each round is one grouped minimum (the
-    winner's course and slot ride along in the minimum) and one join; both
-    split well even for a student with very many requests.
+    by holding the same course or the same slot, and what is accepted stays.  So
+    of a student's requests for one course and slot only the first can be
+    accepted, and each student comes down to at most one request per course
+    and slot of the term.  These few are gone through in order; then every
+    request is compared with what its student was given.
     """
     term = resolve_term(term)
     reqs = requests.select("request_id", "requested_at", "id", "course_id", "sec_id")
     known = students.select("id").distinct().withColumn("known", F.lit(True))
     checked = _static_checks(reqs, sections, enrolments, prerequisites, term).join(known, "id", "left")
     reason = F.when(F.col("known").isNull(), F.lit("unknown_student")).otherwise(_first_reason())
-    judged = checked.withColumn("static_reason", reason)
-    rejected_static = judged.where(F.col("static_reason").isNotNull()).select(
-        "request_id", F.lit(False).alias("accepted"), F.col("static_reason").alias("reason"))
-    pending = judged.where(F.col("static_reason").isNull()).select(
-        "request_id", "requested_at", "id", "course_id", "sec_id", "slot")
-
-    pending = cut_lineage(pending)
-    # rounds needed: per student, at most one per pending request and one per distinct slot
-    # (NULL counted once); the largest such number over all students
-    bound = pending.groupBy("id").agg(F.least(
-        F.count(F.lit(1)),
-        F.count_distinct("slot") + F.max(F.col("slot").isNull().cast("int")),
-    ).alias("n")).agg(F.max("n")).collect()[0][0] or 0
-
-    decided = []
-    for round_no in range(int(bound)):
-        # the earliest pending request of every student, carrying its course and slot
-        winners = pending.groupBy(F.col("id").alias("w_id")).agg(
-            F.min(F.struct("requested_at", "request_id", "course_id", "slot")).alias("w"))
-        joined = pending.join(winners, pending["id"] == winners["w_id"])
-        is_winner = F.col("request_id") == F.col("w.request_id")
-        same_course = F.col("course_id") == F.col("w.course_id")
-        conflict = same_course | F.col("slot").eqNullSafe(F.col("w.slot"))
-        decided.append(joined.where(is_winner | conflict).select(
-            "request_id", is_winner.alias("accepted"),
-            F.when(is_winner, F.lit(None).cast("string"))
-            .when(same_course, F.lit("already_taken")).otherwise(F.lit("slot_clash")).alias("reason")))
-        pending = joined.where(~is_winner & ~conflict).select(*pending.columns)
-        if (round_no + 1) % checkpoint_every == 0:
-            pending = cut_lineage(pending)
-            decided = [cut_lineage(_union_all(decided))]
-
-    outcomes = _union_all([rejected_static, *decided])
-    accepted = outcomes.where("accepted").select("request_id").join(reqs, "request_id")
-    added = accepted.select("id", "course_id", "sec_id", term.semester_col().alias("semester"),
-                            term.year_col().alias("year"), F.lit(None).cast("string").alias("grade"))
+    judged = cut_lineage(checked.select(*reqs.columns, "slot", reason.alias("reason")))
+
+    first = F.min(F.struct("requested_at", "request_id")).alias("first")
+    firsts = judged.where("reason is null").groupBy("id", "course_id", "slot").agg(first)
+    in_order = F.sort_array(F.collect_list(F.struct("first", "course_id", "slot")))
+    wanted = firsts.groupBy("id").agg(in_order.alias("wanted"))
+    conflict = lambda a, b: (a["course_id"] == b["course_id"]) | a["slot"].eqNullSafe(b["slot"])
+    given = F.aggregate("wanted", F.slice("wanted", 1, 0), lambda given, x: F.when(
+        F.exists(given, lambda g: conflict(g, x)), given).otherwise(F.array_append(given, x)))
+    compared = judged.join(wanted.select("id", given.alias("given")), "id", "left")
+
+    at = F.struct("requested_at", "request_id")
+    has = lambda condition: F.coalesce(F.exists("given", condition), F.lit(False))
+    accepted = F.col("reason").isNull() & has(lambda g: g["first"] == at)
+    retaken = has(lambda g: (g["first"] < at) & (g["course_id"] == F.col("course_id")))
+    outcomes = cut_lineage(compared.select(
+        *reqs.columns, accepted.alias("accepted"),
+        F.when(F.col("reason").isin("unknown_student", "not_offered", "already_taken"), F.col("reason"))
+        .when(retaken, F.lit("already_taken")).when(~accepted, F.coalesce("reason", F.lit("slot_clash"))).alias("reason")))
+    added = outcomes.where("accepted").select("id", "course_id", "sec_id", term.semester_col().alias("semester"),
+                                              term.year_col().alias("year"), F.lit(None).cast("string").alias("grade"))
     new_enrolments = enrolments.select("id", *SECTION_KEY[:2], "semester", "year", "grade").unionByName(added)
-    return new_enrolments, outcomes
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return new_enrolments, outcomes.select("request_id", "accepted", "reason")
 
 
 def apply_drops(drops: DataFrame, enrolments: DataFrame, term: DataFrame | Term | tuple) -> DataFrame:

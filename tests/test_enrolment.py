@@ -160,6 +160,9 @@ def test_sequential_registration_equals_one_at_a_time(spark, term):
     got = {r.request_id for r in outcomes.where(F.col("accepted")).collect()}
     assert outcomes.count() == len(requests)
     assert got == want
+    log = [(i, at, "doreg", *rest) for i, at, *rest in requests]
+    reasons, _ = simulate_log(log, sections, enrolments, prereqs, set(students), (D("2024"), "Fall"))
+    assert {r.request_id: r.reason or "ok" for r in outcomes.collect()} == reasons
 
 
 def test_nested_reports(spark, db, term):
