@@ -15,19 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def batch_path(log_root: str, batch_day: dt.date) -> str:
-    return f"{log_root.rstrip('/')}/batch_day={batch_day.isoformat()}"
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"      # Spark's name for the folder of a NULL partition value
 
 
-def capture_inserts(rows: DataFrame, log_root: str, batch_day: dt.date) -> None:
+def batch_path(log_root: str, batch_day: dt.date | None) -> str:
+    return f"{log_root.rstrip('/')}/batch_day={batch_day.isoformat() if batch_day else NO_DAY}"
+
+
+def capture_inserts(rows: DataFrame, log_root: str, batch_day: dt.date | None) -> None:
     """Write ``rows`` as the insert batch of ``batch_day`` (replacing an earlier attempt)."""
     logged = rows.select(F.lit("I").alias("op"), *rows.columns)
     logged.write.mode("overwrite").parquet(batch_path(log_root, batch_day))
 
 
-def capture_batches(batches: dict[dt.date, DataFrame], log_root: str) -> None:
-    """Write several daily batches, one after another in order of day."""
-    for day in sorted(batches):
+def capture_batches(batches: dict[dt.date | None, DataFrame], log_root: str) -> None:
+    """Write several daily batches, one after another in order of day; rows without a day come last."""
+    for day in sorted(batches, key=lambda day: (day is None, day or dt.date.min)):
         capture_inserts(batches[day], log_root, day)
 
 

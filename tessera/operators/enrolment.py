@@ -260,7 +260,7 @@ def instructor_profiles(instructors: DataFrame, teaching: DataFrame, courses: Da
     entries = instructor_courses(teaching, courses)
     flagged = entries.withColumn("is_current", F.coalesce(term.matches(), F.lit(False)))
     item = F.struct("course_id", "title", "semester", "year")
-    per_term = flagged.groupBy("id", "year", "semester", "is_current").agg(
+    per_term = flagged.repartition("id").groupBy("id", "year", "semester", "is_current").agg(
         F.sort_array(F.collect_list(item)).alias("items"))
     order = F.struct(F.col("year"), season_rank(F.col("semester")).alias("s"), F.col("semester").alias("t"))
     per_instructor = per_term.groupBy("id").agg(

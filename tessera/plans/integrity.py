@@ -176,7 +176,7 @@ def capture_inserts(spark: SparkSession, folder: str, term: DataFrame, log_root:
     batch_rows.write.partitionBy("batch_day").parquet(staged)
     batch_rows = spark.read.schema(batch_rows.schema).parquet(staged)
     days = [r[0] for r in batch_rows.select("batch_day").distinct().orderBy("batch_day").collect()]
-    batches = {day: batch_rows.where(F.col("batch_day") == F.lit(day)).drop("batch_day") for day in days}
+    batches = {day: batch_rows.where(F.col("batch_day").eqNullSafe(F.lit(day))).drop("batch_day") for day in days}
     if not batches:
         return batch_rows.select(F.lit("I").alias("op"), "batch_day", *(c for c in batch_rows.columns if c != "batch_day"))
     capture_batches(batches, log_root)

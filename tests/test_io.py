@@ -132,3 +132,32 @@ def test_version_keeps_empty_and_null_partition_values(spark, scratch):
     rows = spark.createDataFrame([("", 1), (None, 2), ("Fall", 3)], "semester string, n int")
     _, written = write_version(rows, "terms", scratch, ["semester"])
     assert {r.n: r.semester for r in written.collect()} == {1: "", 2: None, 3: "Fall"}
+
+
+def test_csv_rows_with_bad_numbers_are_reported_and_the_rest_loads(spark, scratch):
+    lines = ["tot_cred,id,name", "12,a,Ann", "many,b,Bob", ",c,Cid", "12345,d,Dee"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{scratch}/csv")
+    rows = import_csv(spark, f"{scratch}/csv", UNIVERSITY["students"].schema, rejects=f"{scratch}/rejects")
+    assert bag(rows.select("id", "tot_cred").collect()) == bag([("a", D("12")), ("c", None)])
+    bad = spark.read.parquet(f"{scratch}/rejects")
+    assert bag(bad.collect()) == bag([("many", "b", "Bob", "tot_cred"), ("12345", "d", "Dee", "tot_cred")])
+
+
+def test_a_damaged_file_does_not_stop_the_others(spark, scratch):
+    root = local_path(scratch)
+    os.makedirs(root)
+    for name, content in {"good.txt": "Ünï".encode(), "bad.txt": b"ab\xffcd"}.items():     # made up: one byte that is not UTF-8
+        with open(os.path.join(root, name), "wb") as fh:
+            fh.write(content)
+    assert {r.path: r.text for r in read_corpus(spark, root).collect()} == {"good.txt": "Ünï", "bad.txt": "ab\ufffdcd"}
+
+
+def test_inserts_without_a_day_are_logged_too(spark, scratch):
+    import datetime as dt
+
+    from tessera.operators.changes import capture_batches, log_view
+
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id string")
+    for _ in range(2):      # a repeated batch replaces itself
+        capture_batches({None: rows("c"), dt.date(2024, 7, 2): rows("b"), dt.date(2024, 7, 1): rows("a")}, scratch)
+    assert bag(log_view(spark, scratch).collect()) == bag([("I", dt.date(2024, 7, 1), "a"), ("I", dt.date(2024, 7, 2), "b"), ("I", None, "c")])
