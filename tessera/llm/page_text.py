@@ -13,12 +13,14 @@ Pages are never gathered by host, so a host may hold any share of them.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,6 @@ from tessera.tables import load
 TEMPLATE_SHARE = 0.8     # share of unlike pages that repeat a block of the template
 LEAST_PAGES = 5          # unlike pages needed to judge a template
 COPY_SHARE = 0.5         # a page that has more of the pattern's text than this is a copy and tells nothing
-MOST_PAIRS = 10_000      # longer lists of children are matched place by place
 MOST_DEPTH = 200         # blocks nested deeper count as neighbours
 
 BLOCKS = frozenset("""address article aside blockquote body button caption center dd details dialog div dl dt fieldset
@@ -117,43 +118,68 @@ def parse(html: str) -> list[Block]:
     return blocks
 
 
+def best_order(x: list[int], y: list[int], gain: np.ndarray) -> tuple[int, list[tuple[int, int]]]:
+    """Largest total gain of pairs that keep the order of both lists, and the places of these pairs.
+
+    ``gain`` has a row for each value in ``x`` and a column for each in ``y``.  The table of
+    best totals is filled from its end.  Of long lists only some of its rows are kept, and
+    those between them are worked out again on the way back.
+    """
+    y = np.array(y)
+    step = 64 + math.isqrt(len(x))
+
+    def fill(start: int, below: np.ndarray) -> np.ndarray:
+        rows = np.zeros((min(step, len(x) - start) + 1, len(y) + 1), np.int64)
+        rows[-1] = below
+        for i in range(len(rows) - 2, -1, -1):
+            best = np.maximum(rows[i + 1, :-1], gain[x[start + i]][y] + rows[i + 1, 1:])
+            rows[i, :-1] = np.maximum.accumulate(best[::-1])[::-1]
+        return rows
+
+    starts = range(0, len(x), step)
+    below = {starts[-1]: np.zeros(len(y) + 1, np.int64)}
+    for start in reversed(starts):
+        rows = fill(start, below[start])
+        below[start - step] = rows[0].copy()
+    total, pairs, j = int(rows[0, 0]), [], 0
+    for start in starts:
+        rows, i = rows if start == 0 else fill(start, below[start]), 0
+        while i < len(rows) - 1 and j < len(y):
+            own = gain[x[start + i], y[j]]
+            if own and rows[i, j] == own + rows[i + 1, j + 1]:
+                pairs.append((start + i, j))
+                i, j = i + 1, j + 1
+            elif rows[i, j] == rows[i + 1, j]:
+                i += 1
+            else:
+                j += 1
+    return total, pairs
+
+
 def match(a: Block, b: Block, chosen: dict[tuple[int, int], tuple[int, list]]) -> int:
-    """Size of the largest ordered match of two trees with like roots; ``chosen`` gets the matched children.
+    """Size of the largest ordered match of two trees with like roots.
 
-    Equal subtrees at both ends of the lists of children belong to some largest match,
-    so only what lies between them is compared pair by pair.
+    It depends on the shapes of the two alone, so ``chosen`` gets the places of the matched
+    children once for each pair of shapes.  Equal subtrees at both ends of the lists of
+    children belong to some largest match, so only what lies between them is compared.
     """
-    key = (a.place, b.place)
+    key = (a.shape, b.shape)
     if key in chosen:
         return chosen[key][0]
     x, y = a.children, b.children
     least = min(len(x), len(y))
     head = next((i for i in range(least) if x[i].shape != y[i].shape), least)
     tail = next((i for i in range(least - head) if x[-1 - i].shape != y[-1 - i].shape), least - head)
-    pairs = [*zip(x[:head], y[:head]), *zip(x[len(x) - tail:], y[len(y) - tail:])]
-    total = 1 + sum(p.size for p, _ in pairs)
+    pairs = [*((i, i) for i in range(head)), *((len(x) - i, len(y) - i) for i in range(tail, 0, -1))]
+    total = 1 + sum(x[i].size for i, _ in pairs)
     x, y = x[head:len(x) - tail], y[head:len(y) - tail]
-    like = lambda p, q: p.tag == q.tag and p.words == q.words
-    if len(x) * len(y) > MOST_PAIRS:
-        between = [(p, q) for p, q in zip(x, y) if like(p, q)]
-        total += sum(match(p, q, chosen) for p, q in between)
-        pairs += between
-    elif x and y:
-        gain = [[match(p, q, chosen) if like(p, q) else 0 for q in y] for p in x]
-        best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-        for i in range(len(x) - 1, -1, -1):
-            for j in range(len(y) - 1, -1, -1):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], gain[i][j] + best[i + 1][j + 1])
-        total += best[0][0]
-        i = j = 0
-        while i < len(x) and j < len(y):
-            if gain[i][j] and best[i][j] == gain[i][j] + best[i + 1][j + 1]:
-                pairs.append((x[i], y[j]))
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
-            else:
-                j += 1
+    if x and y:
+        kinds = [{p.shape: p for p in side} for side in (x, y)]
+        gain = np.array([[match(p, q, chosen) if p.tag == q.tag and p.words == q.words else 0 for q in kinds[1].values()] for p in kinds[0].values()])
+        number = [{shape: i for i, shape in enumerate(k)} for k in kinds]
+        more, between = best_order([number[0][p.shape] for p in x], [number[1][q.shape] for q in y], gain)
+        total += more
+        pairs += [(head + i, head + j) for i, j in between]
     chosen[key] = (total, pairs)
     return total
 
@@ -168,7 +194,10 @@ def same_blocks(pattern: list[Block], page: list[Block]) -> list[tuple[Block, Bl
         own = a.texts()
         if own and own == b.texts():
             found.append((a, b))
-        open_pairs += chosen[a.place, b.place][1] if (a.place, b.place) in chosen else zip(a.children, b.children)
+        if a.shape == b.shape:
+            open_pairs += zip(a.children, b.children)
+        else:
+            open_pairs += ((a.children[i], b.children[j]) for i, j in chosen[a.shape, b.shape][1])
     return found
 
 

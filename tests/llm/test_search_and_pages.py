@@ -162,3 +162,12 @@ def test_tree_matching_finds_the_largest_ordered_match():
     for _ in range(100):
         a, b = page_text.parse(html(3)), page_text.parse(html(3))
         assert page_text.match(a[0], b[0], {}) == largest(a[0], b[0])
+
+
+def test_long_lists_of_blocks_are_matched_like_short_ones():
+    rng = random.Random(7)
+    items = [f"<li>{i}{'<p>more' * rng.randrange(3)}" for i in range(400)]
+    fewer = [x for i, x in enumerate(items) if i % 7]
+    pattern, page = page_text.parse("<ul>" + "".join(items)), page_text.parse("<ul>" + "".join(fewer))
+    assert page_text.match(pattern[0], page[0], {}) == page[0].size
+    assert page_text.match(page[0], pattern[0], {}) == page[0].size
