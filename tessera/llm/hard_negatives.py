@@ -123,7 +123,9 @@ def _blocks(rows: DataFrame, kind: str, size: int) -> DataFrame:
 def _meet(rows: DataFrame, anchors: DataFrame, primes: list[int], choose: Callable, result: str) -> DataFrame:
     """Run ``choose(scores, row block, anchor block)`` for every pair of blocks.
 
-    Blocks of rows are dealt into groups; each group gets a copy of the anchors.
+    Blocks of rows are dealt into groups; each group gets a copy of the anchors.  All
+    copies together are far larger than the anchors, by whose size Spark would judge
+    whether to collect and broadcast them, so the two sides are merged instead.
     """
     groups = partitions(rows.sparkSession)
     names = ["n", "width", "ids", "labels", "vectors", "kind", "extra"]
@@ -142,7 +144,8 @@ def _meet(rows: DataFrame, anchors: DataFrame, primes: list[int], choose: Callab
                 scores = exact_scores(remainders(a[:, :width], primes), remainders(b[:, :width], primes), primes)
                 yield choose(scores, *(np.frombuffer(row[c], "<i8") for c in ("a_ids", "a_labels", "ids", "labels")), row["a_extra"])
 
-    return dealt.repartition(groups, "part").join(copied, "part").drop("part").mapInArrow(run, result)
+    dealt, copied = (side.repartition(groups, "part") for side in (dealt, copied))
+    return dealt.join(copied.hint("merge"), "part").drop("part").mapInArrow(run, result)
 
 
 def _best(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

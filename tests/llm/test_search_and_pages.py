@@ -119,6 +119,13 @@ def test_hard_negatives_equal_comparing_all_pairs(spark, monkeypatch):
     assert hard_negatives.mine_negatives(table.limit(0), F.col("id") % 5 == 0).count() == 0
 
 
+def test_copies_of_anchors_are_not_collected(spark, capsys):
+    rows = spark.range(100).selectExpr("id", "id % 3 label", "array(id * 1.0, 1.0) vector")
+    hard_negatives.mine_negatives(rows, F.col("id") % 50 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def _page(i, words, extra=""):
     """An invented page: a menu, an article with a line that all pages of the site share, and what surrounds it."""
     return (f'<html><body class="no-sidebar"><nav><a href="/{i}">{words[0]}</a></nav><article><h1>{words[1]}</h1><p>{words[2]} &amp; {words[3]}'
