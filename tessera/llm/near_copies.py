@@ -38,6 +38,8 @@ NEVER = 1 << 30
 LONGEST = 8     # prefix shingles that a pair may be asked to share
 SKETCH = [f"s{i}" for i in range(4)]      # 64 bits each
 KINDS = {"entity": "int64", "n": "int32", "key": "uint64"}
+FINER = 2       # partitions for each of the session's, as the shingles of a text take several times its memory
+NEW = np.uint64(63)     # bit of a key that says whether it is the first of a document
 
 
 def _sets(texts: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,6 +73,30 @@ def shingle_sets(docs: DataFrame, k: int = SHINGLE) -> DataFrame:
     return docs.mapInArrow(measure, f"doc_id {docs.dtypes[0][1]}, row long, n_shingles long, entity long")
 
 
+def packed_sets(texts: pa.Array, k: int, parts: int) -> pa.RecordBatch:
+    """The shingles of each distinct set, packed by partition; ``entity`` and ``n`` are sent once for all keys of a document."""
+    doc, keys, n, entity = _sets(texts, k)
+    first = np.zeros(len(n), bool)     # copies within the slice count once
+    first[np.unique(entity, return_index=True)[1]] = True
+    doc, keys = doc[first[doc]], keys[first[doc]] >> np.uint64(1)
+    part = (keys % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    doc, keys, part = doc[order], keys[order], part[order]
+    new = np.append(True, (doc[1:] != doc[:-1]) | (part[1:] != part[:-1]))[:len(doc)]
+    sets = packed.pack(part[new], entity=entity[doc[new]], n=n[doc[new]].astype(np.int32))
+    return sets.append_column("key", packed.pack(part, key=keys | new.astype(np.uint64) << NEW).column("key"))
+
+
+def shared_keys(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``entity``, ``n`` and ``key`` of the packed shingles that were sent more than once."""
+    got = packed.unpack(batches, **KINDS)
+    owner = np.cumsum(got["key"] >> NEW, dtype=np.int64) - 1
+    keys = got["key"] & np.uint64((1 << 63) - 1)
+    rows = packed.repeated(keys)
+    owner = owner[rows]
+    return got["entity"][owner], got["n"][owner], keys[rows]
+
+
 def _prefixes(df: np.ndarray, n: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """For shared shingles in order: the least ``l`` whose prefix holds each, the same as the smaller of a pair, and the chosen ``l``.
 
@@ -93,20 +119,14 @@ def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> Dat
     them, ``levels`` and ``smaller`` their place in prefixes, ``asked`` the matches a pair must
     have, ``s0`` to ``s3`` the sketch of ``keys``.
     """
-    parts = packed.partitions(docs.sparkSession)
+    parts = FINER * packed.partitions(docs.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, limit=SLICE):
-            doc, keys, n, entity = _sets(piece.column("text"), k)
-            first = np.zeros(len(n), bool)     # copies within the slice count once
-            first[np.unique(entity, return_index=True)[1]] = True
-            doc, keys = doc[first[doc]], keys[first[doc]]
-            yield packed.pack((keys % np.uint64(parts)).astype(np.int32), entity=entity[doc], n=n[doc].astype(np.int32), key=keys)
+            yield packed_sets(piece.column("text"), k, parts)
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = packed.unpack(batches, **KINDS)
-        rows = packed.repeated(got["key"])
-        entity, n, key = (got[c][rows] for c in KINDS)
+        entity, n, key = shared_keys(batches)
         order = np.lexsort((entity, key))
         entity, n, key = entity[order], n[order], key[order]
         new = np.append(True, (key[1:] != key[:-1]) | (entity[1:] != entity[:-1]))[:len(key)]
@@ -137,8 +157,8 @@ def candidates(docs: DataFrame, k: int = SHINGLE, percent: int = PERCENT) -> Dat
         yield _batch(rows)
 
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    shared = packed.exchange(texts.mapInArrow(send, packed.schema(**KINDS)), share, packed.schema(**KINDS, df="int32"))
-    return packed.exchange(shared, gather, "entity long, n int, keys array<long>, prefix array<long>, levels array<int>, smaller array<int>, asked int, " + ", ".join(f"{c} long" for c in SKETCH))
+    shared = packed.exchange(texts.mapInArrow(send, packed.schema(**KINDS)), share, packed.schema(**KINDS, df="int32"), parts)
+    return packed.exchange(shared, gather, "entity long, n int, keys array<long>, prefix array<long>, levels array<int>, smaller array<int>, asked int, " + ", ".join(f"{c} long" for c in SKETCH), parts)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
