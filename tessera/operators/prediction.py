guess_file_topics: count each file's word pairs where the file is read

Symptom: the query shuffled 840 MB for 2,000 files of 23 MB text.
Evidence: the list of word pairs, several times larger than the texts, was shuffled to count it per file, again to group it by file once more, and a third time to join it with the topics' counts.
Fix: the texts are dealt out by file instead, and each file's pairs and contexts are counted in the same task. The counts go straight to the joins, which are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2091 -> 1373 s, shuffle 9.66 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.51 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 705 -> 470 MB; at 6 GB of input CPU 13168 -> 7398 s, shuffle 62.92 -> 37.35 GB, spill 20.74 -> 4.42 GB, read 11.27 -> 8.77 GB, longest task 148 -> 45 s, peak JVM execution memory of a task 1275 -> 885 MB; with hot keys, at 1 GB of input CPU 1598 -> 1540 s, shuffle 9.67 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.51 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -145,6 +145,25 @@ def accuracy_by_topic(docs: DataFrame, n: int = 3) -> DataFrame:
         count((F.col("place") <= n) & (F.col("others") > 0)).alias("hits")).withColumn("accuracy", F.col("hits") / F.col("words"))
 
 
+def file_pairs(docs: DataFrame) -> DataFrame:
+    """(path, topic, context, word, own, in_context): how often each word follows each context in each file.
+
+    ``in_context`` is how often the context occurs in the file. It stands on the first
+    of the context's rows, so these rows list each context of a file once.
+
+    Texts are several times smaller than the list of their word pairs, so the texts are
+    dealt out by file, and each file is counted where it is read.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))   # not merged by size: texts grow when cut into pairs
+    files = docs.select(F.struct("path", "topic").alias("file"), "text").repartition(parts, "file")
+    pairs = T.context_pairs(T.tokenize_sentences(files, "file"), CONTEXT, keep=("file",))
+    counts = pairs.groupBy("file", "context", "word").agg(F.count(F.lit(1)).alias("own"))
+    context = Window.partitionBy("file", "context")
+    first = F.row_number().over(context.orderBy("word")) == 1
+    return counts.withColumn("in_context", F.when(first, F.sum("own").over(context))).select(
+        "file.path", "file.topic", "context", "word", "own", "in_context")
+
+
 def guess_topics(docs: DataFrame) -> DataFrame:
     """(path, topic, guess, fit): the topic whose next-word model, learned from all other files, fits each file best.
 
@@ -158,21 +177,20 @@ def guess_topics(docs: DataFrame) -> DataFrame:
     A topic that shares no context with the file fits by -ln V, and only the first such topic can win.
     """
     spark, root = docs.sparkSession, new_path(docs.sparkSession, "topic_fits")
-    sentences = T.tokenize_sentences(docs.select(F.struct("path", "topic").alias("file"), "text"), "file")
-    pairs = T.context_pairs(sentences, CONTEXT, keep=("file",))
-    pairs.groupBy("file.path", "file.topic", "context", "word").agg(F.count(F.lit(1)).alias("own")).write.parquet(f"{root}/own")
+    file_pairs(docs).write.parquet(f"{root}/own")
     own = spark.read.parquet(f"{root}/own")
+    contexts = own.where("in_context is not null").select("path", "topic", "context", F.col("in_context").alias("own"))
     vocabulary = own.select("word").distinct().count()
     topics = number_rows(docs.select(F.col("topic").alias("guess")).distinct(), F.asc("guess"), name="place")
 
-    def shared(keys: list[str], correction: Callable[[Column], Column]) -> DataFrame:
+    def shared(mine: DataFrame, keys: list[str], correction: Callable[[Column], Column]) -> DataFrame:
         """Corrections from what a file and a topic have in common, ``n`` times in the topic's other files."""
-        mine = own.groupBy("path", "topic", *keys).agg(F.sum("own").alias("own"))
-        theirs = own.groupBy(F.col("topic").alias("guess"), *keys).agg(F.sum("own").alias("total"))
+        theirs = mine.groupBy(F.col("topic").alias("guess"), *keys).agg(F.sum("own").alias("total"))
         n = F.col("total") - F.when(F.col("guess") == F.col("topic"), F.col("own")).otherwise(0)
         return mine.join(theirs, keys).groupBy("path", "guess").agg(F.sum(F.col("own") * correction(n)).alias("part"))
 
-    parts = shared(["context", "word"], lambda n: F.log(n + 1)).unionByName(shared(["context"], lambda n: -F.log(n / vocabulary + 1)))
+    parts = shared(own, ["context", "word"], lambda n: F.log(n + 1)).unionByName(
+        shared(contexts, ["context"], lambda n: -F.log(n / vocabulary + 1)))
     words = own.groupBy("path", "topic").agg(F.sum("own").alias("words"))
     unknown = F.lit(-math.log(max(vocabulary, 1)))
     parts.groupBy("path", "guess").agg(F.sum("part").alias("part")).join(words, "path").join(topics, "guess").select(

@@ -7,8 +7,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from helpers import bag
-from tessera.operators.prediction import accuracy_by_topic, complete_unfinished, guess_topics
+from helpers import bag, plan_text
+from tessera.operators.prediction import accuracy_by_topic, complete_unfinished, file_pairs, guess_topics
 
 
 def _sentences(text):
@@ -96,3 +96,24 @@ def test_guessed_topics_equal_training_each_model(spark):
             want[path] = topic, guess, round(fits[guess], 9)
     got = guess_topics(spark.createDataFrame([(p, *f) for p, f in files.items()], "path string, topic string, text string"))
     assert {r.path: (r.topic, r.guess, round(r.fit, 9)) for r in got.collect()} == want
+
+
+def test_a_file_is_counted_where_it_is_read(spark):
+    docs = spark.createDataFrame([("sea/a", "sea", "a b. a c. a b"), ("sea/a", "sea", "a b"), ("land/b", "land", "a b"), (None, None, "a b"), ("sea/n", "sea", None)],
+                                 "path string, topic string, text string")
+    got = file_pairs(docs)
+    assert len(re.findall(r"\bExchange ", plan_text(got))) == 1      # of the texts, not of their word pairs
+    rows = [tuple(r) for r in got.collect()]
+    assert bag(r for r in rows if r[0] == "sea/a") == bag([
+        ("sea/a", "sea", "a", "b", 3, 4), ("sea/a", "sea", "a", "c", 1, None), ("sea/a", "sea", "a, b", "$", 1, 1), ("sea/a", "sea", "a, c", "$", 1, 1)])
+    assert bag(r for r in rows if r[0] != "sea/a") == bag([("land/b", "land", "a", "b", 1, 1), (None, None, "a", "b", 1, 1)])
+
+
+def test_guesses_with_repeated_paths_and_missing_texts(spark):
+    schema = "path string, topic string, text string"
+    files = [("sea/a", "sea", "the ship sails. a ship sinks."), ("sea/b", "sea", "the ship sinks."), ("land/c", "land", "the field is dry. a ship sails."),
+             ("land/d", "land", "the field is wet.")]
+    whole = guess_topics(spark.createDataFrame(files, schema)).collect()
+    cut = [(p, t, s + ".") for p, t, text in files for s in text.split(".") if s]
+    got = guess_topics(spark.createDataFrame(cut + [("sea/none", "sea", None), (None, "sea", "")], schema)).collect()
+    assert len(whole) == 4 and bag(got) == bag(whole)
