next_word_accuracy_by_topic: count, rank and compare words in one shuffle by context

Symptom: the query shuffled 914 MB for 2,000 files of 23 MB text.
Evidence: totals and ranks were made apart from the topics' counts and joined to them twice. Every context then looked for three more words in each topic, most of which don't exist, and all counts were sorted once more to find the best three.
Fix: the counts are shuffled by context once, which gives totals and ranks without a join. Only ranks that exist are looked up, in contexts where another topic has one of the topic's words, and only the best three go on to the last comparison.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1439 -> 889 s, shuffle 9.17 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.61 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 470 -> 1074 MB; at 6 GB of input CPU 7103 -> 4270 s, shuffle 50.24 -> 17.81 GB, spill 6.63 -> 3.98 GB, read 9.27 -> 4.02 GB, longest task 140 -> 128 s, peak JVM execution memory of a task 940 -> 1107 MB; with hot keys, at 1 GB of input CPU 1386 -> 884 s, shuffle 9.17 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.61 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 470 -> 1074 MB.

@@ -111,6 +111,32 @@ def topic_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)/[^/]*$", 1)
 
 
+def topic_pairs(docs: DataFrame) -> DataFrame:
+    """How often each word follows each context in each topic (``own``) and in the ``others``.
+
+    ``total`` counts all topics, and ``rank`` numbers the words of a context by it, up to
+    ``last``; ``first`` marks one row of each word there. ``known``: other topics have the context
+    too. ``shared``: they have at least one of the topic's words in it.
+
+    The counts are shuffled by context once, for all of these. A common context has no more
+    rows than different words in each topic, however often it occurs.
+    """
+    sentences = T.tokenize_sentences(docs.select("topic", "text"), "topic")
+    own = T.context_pairs(sentences, CONTEXT, keep=("topic",)).groupBy("topic", "context", "word").agg(F.count(F.lit(1)).alias("own"))
+    in_context, in_word, in_topic = (Window.partitionBy("context", *key) for key in ([], ["word"], ["topic"]))
+    order = in_context.orderBy(F.desc("total"), "word")
+    # in steps, so that windows of one order share a sort
+    return own.repartition("context").withColumns({
+        "total": F.sum("own").over(in_word), "first": F.row_number().over(in_word.orderBy("topic")) == 1,
+    }).withColumns({
+        "others": F.col("total") - F.col("own"), "rank": F.dense_rank().over(order).cast("bigint"),
+    }).withColumns({
+        "last": F.max("rank").over(in_context), "occurs": F.sum("own").over(in_context),
+    }).withColumns({
+        "known": F.col("occurs") > F.sum("own").over(in_topic), "shared": F.max("others").over(in_topic) > 0,
+    }).drop("occurs")
+
+
 def accuracy_by_topic(docs: DataFrame, n: int = 3) -> DataFrame:
     """(topic, words, known, hits, accuracy): each topic's words predicted from all other topics.
 
@@ -121,28 +147,22 @@ def accuracy_by_topic(docs: DataFrame, n: int = 3) -> DataFrame:
     totals, which changes the counts of the words that the topic has itself; of all
     others the most frequent ones are still the most frequent.  So a topic's candidates
     in a context are its own words and the first ``n`` others in the common order.
+    Without a word that other topics have there too, no candidate can be a hit.
     """
-    spark, root = docs.sparkSession, new_path(docs.sparkSession, "topic_counts")
-    sentences = T.tokenize_sentences(docs.select("topic", "text"), "topic")
-    own = T.context_pairs(sentences, CONTEXT, keep=("topic",)).groupBy("topic", "context", "word").agg(F.count(F.lit(1)).alias("own"))
-    own.write.parquet(f"{root}/own")
-    own = spark.read.parquet(f"{root}/own")
-    totals = own.groupBy("context", "word").agg(F.sum("own").alias("total"))
-    order = Window.partitionBy("context").orderBy(F.desc("total"), "word")
-    totals.withColumn("rank", F.row_number().over(order).cast("bigint")).write.parquet(f"{root}/totals")
-    totals = spark.read.parquet(f"{root}/totals")
-
-    known = own.join(totals, ["context", "word"]).select("topic", "context", "word", "own", (F.col("total") - F.col("own")).alias("others"), "rank")
-    free = free_ranks(known.select("topic", "context", "rank"), ["topic", "context"], n)
-    rest = free.join(totals, ["context", "rank"]).select("topic", "context", "word", F.lit(0).cast("bigint").alias("own"), F.col("total").alias("others"))
+    spark, path = docs.sparkSession, new_path(docs.sparkSession, "topic_counts")
+    topic_pairs(docs).write.parquet(path)
+    counts = spark.read.parquet(path)
+    none = F.lit(0).cast("bigint")
+
+    free = free_ranks(counts.where("shared"), ["topic", "context", "last"], n).where("rank <= last")
+    rest = free.join(counts.where("first").select("context", "rank", "word", "total"), ["context", "rank"]).select(
+        "topic", "context", "word", none.alias("own"), F.col("total").alias("others"))
     best = Window.partitionBy("topic", "context").orderBy(F.desc("others"), "word")
-    whole = Window.partitionBy("topic", "context")
-    judged = known.drop("rank").unionByName(rest).select(
-        "topic", "own", "others", F.row_number().over(best).alias("place"), F.max("others").over(whole).alias("most"))
-    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("own"))), F.lit(0))
-    return judged.groupBy("topic").agg(
-        F.sum("own").alias("words"), count(F.col("most") > 0).alias("known"),
-        count((F.col("place") <= n) & (F.col("others") > 0)).alias("hits")).withColumn("accuracy", F.col("hits") / F.col("words"))
+    candidates = counts.where("others > 0").select("topic", "context", "word", "own", "others").unionByName(rest)
+    hits = candidates.withColumn("place", F.row_number().over(best)).where(F.col("place") <= n)
+    words = counts.select("topic", F.col("own").alias("words"), F.when(F.col("known"), F.col("own")).otherwise(none).alias("known"), none.alias("hits"))
+    judged = words.unionByName(hits.select("topic", none.alias("words"), none.alias("known"), F.col("own").alias("hits")))
+    return judged.groupBy("topic").agg(*(F.sum(c).alias(c) for c in ("words", "known", "hits"))).withColumn("accuracy", F.col("hits") / F.col("words"))
 
 
 def file_pairs(docs: DataFrame) -> DataFrame:

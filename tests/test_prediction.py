@@ -8,7 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 from helpers import bag, plan_text
-from tessera.operators.prediction import accuracy_by_topic, complete_unfinished, file_pairs, guess_topics
+from tessera.operators.prediction import accuracy_by_topic, complete_unfinished, file_pairs, guess_topics, topic_pairs
 
 
 def _sentences(text):
@@ -77,6 +77,23 @@ def test_leaving_a_topic_out_equals_training_without_it(spark):
     assert bag(got.collect()) == bag(want)
 
 
+def test_counts_of_all_topics_are_shuffled_by_context_once(spark):
+    docs = spark.createDataFrame([("sea", "a b. a b. a c"), ("land", "a c. a d"), (None, "a b"), ("own", "x y"), ("sea", None)], "topic string, text string")
+    got = topic_pairs(docs)
+    assert len(re.findall(r"\bExchange ", plan_text(got))) == 2      # to count the pairs, and by context
+    rows = got.where("context = 'a' or context = 'x'").select("topic", "context", "word", "own", "others", "total", "rank", "last", "known", "shared")
+    assert bag(rows.collect()) == bag([
+        ("sea", "a", "b", 2, 1, 3, 1, 3, True, True), (None, "a", "b", 1, 2, 3, 1, 3, True, True), ("sea", "a", "c", 1, 1, 2, 2, 3, True, True),
+        ("land", "a", "c", 1, 1, 2, 2, 3, True, True), ("land", "a", "d", 1, 0, 1, 3, 3, True, True), ("own", "x", "y", 1, 0, 1, 1, 1, False, False)])
+    assert got.where("first").count() == got.select("context", "word").distinct().count()
+
+
+def test_accuracy_with_missing_topics_and_texts(spark):
+    docs = [("sea", "a b. a b. a c"), ("land", "a c. a d"), (None, "a b"), ("own", "x y"), ("sea", None), ("silent", None), (None, "a b")]
+    got = accuracy_by_topic(spark.createDataFrame(docs, "topic string, text string"), n=1)
+    assert bag(got.collect()) == bag([("sea", 5, 3, 2, 0.4), ("land", 3, 2, 0, 0.0), (None, 2, 2, 2, 1.0), ("own", 1, 0, 0, 0.0)])
+
+
 def test_guessed_topics_equal_training_each_model(spark):
     rng = random.Random(10)
     words = {"sea": ["a", "b", "ship", "d."], "land": ["a", "b", "field", "e."], "": ["x", "y."]}
