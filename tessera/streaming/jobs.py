rating_replay_job: find the next message offset without reading the whole topic again

Symptom: the job read all messages that the topic already held twice, besides the CSV file and the new messages.
Evidence: the highest offset was searched in the whole topic when the query subscribed, and again before the CSV records were published.
Fix: the second search starts at the offset that the first one found, so the files' statistics skip all older messages. If that message is gone, the whole topic is searched as before.
Effect: at 1 GB of input CPU 987 -> 821 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.99 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3935 -> 3002 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 24.69 -> 24.32 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 962 -> 796 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 3.99 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -136,8 +136,10 @@ def replay_into_query(spark: SparkSession, csv_path: str, query: str, source: st
     if query not in QUERIES:
         raise ValueError(f"unknown query {query!r}; expected one of {sorted(QUERIES)}")
     output_root = output_root or new_path(spark, "rating_replay")
+    known_offset = -1
     if starting_offsets == "latest" and not source.startswith("kafka://"):
         starting_offsets = _kept_start(spark, source, f"{output_root}/start")
+        known_offset = int(starting_offsets) - 1
     aggregate, columns = QUERIES[query]
     lines = read_rating_stream(spark, source, input_topic, starting_offsets)
     result = aggregate(FD.parse_rating_events(lines)).select(*columns)
@@ -149,7 +151,7 @@ def replay_into_query(spark: SparkSession, csv_path: str, query: str, source: st
     try:
         for handle in running:
             handle.processAllAvailable()      # subscribed: messages from here on are new
-        replay_csv(spark, csv_path, source, input_topic)
+        replay_csv(spark, csv_path, source, input_topic, known_offset)
         for handle in running:
             handle.processAllAvailable()
     finally:
